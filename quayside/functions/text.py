@@ -60,4 +60,4 @@ def digits_only(col: Column | str) -> Column:
 def is_day_month_year(col: Column | str) -> Column:
     """True when text is exactly ``dd/MM/yyyy`` and names a real calendar date."""
     c = _col(col)
-    return c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & F.try_to_date(c, F.lit("dd/MM/yyyy")).isNotNull()
+    return c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & F.try_to_date(c, "dd/MM/yyyy").isNotNull()
