@@ -40,7 +40,7 @@ def latest_with_conflicts(
 ) -> DataFrame:
     """Per key, the latest ``stamp`` and whether distinct rows share it.
 
-    Returns keys, ``values`` of the greatest row at the latest stamp, and
+    Returns keys, the latest stamp, ``values`` of the greatest row at it, and
     ``conflict``: true when two different rows (compared on ``values``) carry
     the latest stamp. One aggregation finds both the greatest and the least
     row at the latest stamp; they differ exactly when there is a conflict.
@@ -54,6 +54,7 @@ def latest_with_conflicts(
     agg = df.groupBy(*keys).agg(hi.alias("_hi"), lo.alias("_lo"))
     return agg.select(
         *keys,
+        F.col("_hi._s").alias(stamp),
         *[F.col(f"_hi._row.{v}").alias(v) for v in values],
         (~F.col("_hi._row").eqNullSafe(F.col("_lo._row"))).alias("conflict"),
     )
