@@ -113,6 +113,8 @@ def table_append(catalog: Catalog, qualified: str, df: DataFrame) -> None:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     df.select(*cols).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(phys)
+    # The write may run in another session (a streaming batch); drop cached listings.
+    catalog.spark.catalog.refreshTable(phys)
 
 
 def replace_table_contents(catalog: Catalog, qualified: str, df: DataFrame) -> None:

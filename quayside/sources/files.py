@@ -40,14 +40,18 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, recursive: bool = True
+) -> DataFrame:
     """Read a CSV file or directory with a header row.
 
     Names come from the header. With ``schema`` no inference pass is made and
     the header must match it; without, types are inferred (an extra job over
     the files). Short rows are padded with null, empty fields read as null.
+    With ``recursive`` every file below ``path`` is read and folder names are
+    not taken as partition columns, as drops land in dated subfolders.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", str(recursive).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
