@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(col: Column | str) -> Column:
@@ -35,7 +36,7 @@ def _make_normalizer():
 
         return pd.Series([one(v) for v in values], dtype=object)
 
-    return pandas_udf(normalize_batch, "string")
+    return pandas_udf(normalize_batch, StringType())
 
 
 _normalize_batch = _make_normalizer()

@@ -192,7 +192,7 @@ def hourly_extraction_counts(
 
 
 def hourly_change_counts_with_watermark(
-    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "7 days", max_files: int | None = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "7 days", max_files: int | None = 8
 ) -> DataFrame:
     """Hourly row counts by source change time; rows later than the watermark are dropped.
 
