@@ -290,3 +290,60 @@ def check_member_address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows",
         "versions",
     )
+
+
+# Reference SQL (DuckDB dialect) stating the results of the reports above.
+LATE_ADDRESS_ROWS_SQL = """
+SELECT source_ref, updated_at, extracted_at, (date_diff('microsecond', updated_at, extracted_at) // 86400000000)::INT AS lag_days
+FROM (SELECT DISTINCT * FROM cust_address)
+WHERE extracted_at > updated_at + INTERVAL 7 DAY
+"""
+
+MONTHLY_ADDRESS_CHANGES_SQL = """
+SELECT date_trunc('month', updated_at)::DATE AS month, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS versions,
+       count(DISTINCT source_ref)::BIGINT AS refs
+FROM (SELECT *, count(*) AS copies FROM cust_address GROUP BY ALL) GROUP BY 1
+"""
+
+CHECK_ADDRESS_LENGTHS_SQL = " UNION ALL ".join(
+    f"SELECT source_ref, '{c}' AS column_name, length(rtrim({c}, ' '))::INT AS length "
+    f"FROM cust_address WHERE length(rtrim({c}, ' ')) > {w}"
+    for c, w in ADDRESS_WIDTHS.items()
+)
+
+CUSTOMERS_WITHOUT_ADDRESS_SQL = """
+SELECT DISTINCT customer_id FROM cust_customer c
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cust_address a WHERE a.customer_id = c.customer_id)
+"""
+
+TOP_CUSTOMERS_BY_ADDRESSES_SQL = """
+SELECT row_number() OVER (ORDER BY refs DESC, customer_id)::INT AS rank, customer_id, refs FROM (
+  SELECT customer_id, count(DISTINCT source_ref)::BIGINT AS refs FROM cust_address
+  WHERE customer_id IS NOT NULL GROUP BY customer_id)
+ORDER BY refs DESC, customer_id LIMIT 20
+"""
+
+CHECK_ADDRESS_CUSTOMER_FK_SQL = """
+SELECT DISTINCT source_ref, customer_id FROM cust_address a
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cust_customer c WHERE c.customer_id = a.customer_id)
+"""
+
+SCAN_ADDRESSES_PARQUET_SQL = """
+SELECT source_ref, customer_id, city, extracted_at FROM cust_address WHERE country = 'Norvalia'
+"""
+
+CHECK_MEMBER_ADDRESS_KEYS_SQL = """
+SELECT address_id, CASE WHEN address_id IS NULL THEN 'null_key' ELSE 'repeated' END AS problem,
+       sum(copies)::BIGINT AS rows, count(*)::BIGINT AS versions
+FROM (SELECT *, count(*) AS copies FROM member_address GROUP BY ALL)
+GROUP BY address_id HAVING address_id IS NULL OR sum(copies) > 1
+"""
+
+LATEST_ADDRESS_PER_REF_SQL = """
+SELECT source_ref, customer_id, status, address1, city, country, zipcode, updated_at FROM cust_address
+QUALIFY row_number() OVER (PARTITION BY source_ref ORDER BY updated_at DESC, extracted_at DESC,
+  file_name DESC NULLS LAST, customer_id DESC NULLS LAST, status DESC NULLS LAST, address1 DESC NULLS LAST,
+  city DESC NULLS LAST, country DESC NULLS LAST, zipcode DESC NULLS LAST) = 1
+"""

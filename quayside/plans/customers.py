@@ -102,3 +102,22 @@ def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
         compare=["status", "name", "title", "phone"],
         start="updated_at",
     )
+
+
+# Reference SQL (DuckDB dialect) stating the results of the reports above.
+DISTINCT_CUSTOMER_IDS_SQL = "SELECT DISTINCT customer_id FROM cust_customer"
+
+SHARED_PHONE_CUSTOMERS_SQL = """
+SELECT phone_digits, count(DISTINCT customer_id)::BIGINT AS customers FROM (
+  SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS phone_digits FROM cust_customer
+  WHERE customer_id IS NOT NULL AND phone IS NOT NULL)
+WHERE length(phone_digits) >= 8 GROUP BY phone_digits HAVING count(DISTINCT customer_id) >= 2
+"""
+
+LATEST_CUSTOMER_SNAPSHOT_SQL = """
+SELECT customer_id, status, name, title, phone, load_date, updated_at FROM cust_customer
+WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST,
+  file_name DESC NULLS LAST, status DESC NULLS LAST, name DESC NULLS LAST, title DESC NULLS LAST,
+  phone DESC NULLS LAST, load_date DESC NULLS LAST) = 1
+"""

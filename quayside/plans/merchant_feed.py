@@ -165,3 +165,43 @@ def reconcile_merchant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, name) rows whose number of copies differs between feed and served table."""
     target = read_table(spark, data_dir, "merchant_details").select("merchant_id", "merchant_name")
     return reconcile_counts(_source_pairs(spark, data_dir), target)
+
+
+# Reference SQL (DuckDB dialect) stating the results of the reports above.
+_VALID_ID_SQL = (
+    "(regexp_replace(RetailerID, '^\\s+|\\s+$', '', 'g') ~ '^[0-9]{1,19}$' AND "
+    "(length(ltrim(regexp_replace(RetailerID, '^\\s+|\\s+$', '', 'g'), '0')) < 19 OR "
+    "ltrim(regexp_replace(RetailerID, '^\\s+|\\s+$', '', 'g'), '0') <= '9223372036854775807'))"
+)
+
+FEED_LOAD_QUALITY_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, count(*) AS copies, any_value(RetailerID) AS RetailerID
+  FROM merchant_feed GROUP BY file_name, line_no)
+SELECT file_name, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE RetailerID IS NOT NULL AND {_VALID_ID_SQL})::BIGINT AS valid_lines,
+  count(*) FILTER (WHERE RetailerID IS NOT NULL AND NOT {_VALID_ID_SQL})::BIGINT AS invalid_lines,
+  count(*) FILTER (WHERE RetailerID IS NULL)::BIGINT AS null_lines
+FROM lines GROUP BY file_name
+"""
+
+CONFORM_MERCHANT_IDS_SQL = f"""
+SELECT DISTINCT file_name, line_no, RetailerID FROM merchant_feed
+WHERE RetailerID IS NOT NULL AND NOT {_VALID_ID_SQL}
+"""
+
+DUPLICATE_FEED_LINES_SQL = """
+SELECT file_name, line_no, count(*)::BIGINT AS copies FROM merchant_feed
+GROUP BY file_name, line_no HAVING count(*) > 1
+"""
+
+RECONCILE_MERCHANTS_SQL = f"""
+WITH src AS (
+  SELECT DISTINCT CAST(regexp_replace(RetailerID, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS merchant_id,
+         RetailerName AS merchant_name
+  FROM merchant_feed WHERE RetailerID IS NOT NULL AND {_VALID_ID_SQL}),
+tgt AS (SELECT DISTINCT merchant_id, merchant_name FROM merchant_details)
+SELECT 'source' AS side, * FROM (SELECT * FROM src EXCEPT SELECT * FROM tgt)
+UNION ALL
+SELECT 'target' AS side, * FROM (SELECT * FROM tgt EXCEPT SELECT * FROM src)
+"""

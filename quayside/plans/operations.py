@@ -174,3 +174,35 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "arrived_at",
         F.when(F.coalesce(F.col("_failed"), F.lit(False)), F.lit("failed")).otherwise(F.lit("never")).alias("last_status"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating the results of the reports above.
+REPROCESSED_FILES_SQL = """
+SELECT file_name, count(DISTINCT run_id)::BIGINT AS ok_runs, min(loaded_at) AS first_ok, max(loaded_at) AS last_ok
+FROM processed_files WHERE status = 'ok' GROUP BY file_name HAVING count(DISTINCT run_id) >= 2
+"""
+
+DAILY_FILE_ARRIVALS_SQL = """
+SELECT product, arrived_at::DATE AS day, count(*)::BIGINT AS files, coalesce(sum(declared_rows), 0)::BIGINT AS declared_rows
+FROM feed_files GROUP BY 1, 2
+"""
+
+INGEST_RUN_SUMMARY_SQL = """
+SELECT run_id, min(loaded_at) AS started_at,
+  count(DISTINCT file_name) FILTER (WHERE status = 'ok')::BIGINT AS ok_files,
+  count(DISTINCT file_name) FILTER (WHERE status = 'failed')::BIGINT AS failed_files,
+  coalesce(sum(rows_loaded) FILTER (WHERE status = 'ok'), 0)::BIGINT AS rows_loaded
+FROM (SELECT DISTINCT * FROM processed_files) GROUP BY run_id
+"""
+
+UNPROCESSED_FILES_SQL = """
+SELECT f.file_name, f.product, f.arrived_at,
+  CASE WHEN EXISTS (SELECT 1 FROM processed_files p WHERE p.file_name = f.file_name AND p.status = 'failed')
+       THEN 'failed' ELSE 'never' END AS last_status
+FROM feed_files f
+WHERE NOT EXISTS (SELECT 1 FROM processed_files p WHERE p.file_name = f.file_name AND p.status = 'ok')
+"""
+
+COUNT_ROWS_PER_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n FROM {t}" for t in RAW_TABLES
+)

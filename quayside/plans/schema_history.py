@@ -48,3 +48,13 @@ def schema_checksum_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     applied = hist.select("version", "environment", "checksum").distinct()
     drifting = applied.groupBy("version").agg(F.count_distinct("checksum").alias("_n")).filter(F.col("_n") > 1)
     return applied.join(drifting.select("version"), "version", "left_semi")
+
+
+# Reference SQL (DuckDB dialect) stating the results of the reports above.
+SCHEMA_CHECKSUM_DRIFT_SQL = """
+WITH applied AS (
+  SELECT DISTINCT version, environment, checksum FROM schema_history
+  WHERE success AND version IS NOT NULL AND checksum IS NOT NULL)
+SELECT * FROM applied WHERE version IN (
+  SELECT version FROM applied GROUP BY version HAVING count(DISTINCT checksum) > 1)
+"""
