@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import width_length
-from quayside.operators.contracts import within_widths
 from quayside.operators.evolution import TableVersion, describe_catalog, evolve_tables
 from quayside.operators.identity import assign_identity
 from quayside.operators.tables import (

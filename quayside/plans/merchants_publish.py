@@ -18,7 +18,6 @@ from quayside.functions import parse_id, strip_blanks, width_length
 from quayside.operators.audit import reconcile
 from quayside.operators.rename import rename_columns
 from quayside.operators.tables import Catalog, create_table, merge_by_key, table_append
-from quayside.operators.versions import latest_per_key
 from quayside.operators.views import source_view, sql_view
 from quayside.sources.files import counted, csv_scan
 from quayside.sources.tables import read_table

@@ -1,6 +1,5 @@
 import unicodedata
 
-from pyspark.sql import functions as F
 
 from quayside.functions import digits_only, id_state, is_day_month_year, normalize_text, parse_id, width_length
 

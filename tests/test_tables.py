@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from quayside.operators.evolution import TableVersion, applied_versions, evolve_tables
 from quayside.operators.tables import (
-    Catalog,
     create_table,
     create_view,
     drop_column,
