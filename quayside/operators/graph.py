@@ -1,4 +1,4 @@
-"""Connected components of an entity-attribute relation."""
+"""Connected components of graphs and of entity-attribute relations."""
 
 from __future__ import annotations
 
@@ -7,44 +7,66 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.workspace import staged
+
 log = logging.getLogger(__name__)
 
 
-def linked_components(links: DataFrame, entity: str, attribute: str, max_rounds: int = 100) -> DataFrame:
+def linked_components(links: DataFrame, entity: str, attribute: str) -> DataFrame:
     """Group entities that share an attribute value, transitively.
 
     ``links`` holds (entity, attribute) pairs, e.g. (customer, phone). Two
     entities are linked when they share an attribute; components are the
     connected groups. Output: ``entity``, ``component`` (the smallest entity
-    in its group) for every entity in ``links``.
+    in its group) for every entity in ``links``. Pairs with a null entity are
+    ignored; a null attribute links nothing.
 
     The relation is never expanded into entity pairs, which would be
-    quadratic in the size of a popular attribute. Labels propagate over the
-    bipartite entity-attribute graph instead: each round, every attribute
-    takes the smallest label of its entities and every entity the smallest
-    label of its attributes, both as aggregations with map-side combining.
-    Each round's labels are checkpointed to the shared checkpoint folder to
-    cut lineage. Rounds stop when no label changes; ``max_rounds`` guards
-    against a runaway and raises instead of returning a partial answer.
+    quadratic in the size of a popular attribute: each attribute links its
+    entities to the smallest one of them only.
     """
-    edges = links.select(F.col(entity).alias("_e"), F.col(attribute).alias("_a")).distinct().checkpoint(eager=True)
-    labels = edges.groupBy("_e").agg(F.min("_e").alias("_label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        attr_label = edges.join(labels, "_e").groupBy("_a").agg(F.min("_label").alias("_alabel"))
-        new_labels = (
-            edges.join(attr_label, "_a")
-            .groupBy("_e")
-            .agg(F.min("_alabel").alias("_label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            new_labels.join(labels.withColumnRenamed("_label", "_old"), "_e")
-            .filter(F.col("_label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        log.info("component round %d: %s", round_no, "changed" if changed else "stable")
-        if not changed:
-            return labels.select(F.col("_e").alias(entity), F.col("_label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = links.select(F.col(entity).alias("_e"), F.col(attribute).alias("_a"))
+    pairs = staged(pairs.filter(F.col("_e").isNotNull()).distinct(), "links")
+    first = pairs.filter(F.col("_a").isNotNull()).groupBy("_a").agg(F.min("_e").alias("_first"))
+    stars = pairs.join(first, "_a").select("_e", "_first")
+    roots = component_roots(stars, "_e", "_first")
+    return (
+        pairs.select("_e")
+        .distinct()
+        .join(roots.withColumnRenamed("node", "_e"), "_e", "left")
+        .select(F.col("_e").alias(entity), F.coalesce("component", "_e").alias("component"))
+    )
+
+
+def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node``, ``component`` for every node that is not the smallest of its component.
+
+    Large-star and small-star steps alternate: every node first hands its
+    larger neighbours, then its smaller ones, to its smallest neighbour. Each
+    step keeps components as they are and never adds edges, and the number of
+    steps grows with the logarithm of the number of nodes, so long chains need
+    no round limit. Steps are written to the shared folder to cut lineage. Joins have one row per node on one side, so adaptive execution
+    can split a node that holds a large share of the edges.
+    """
+    u, v = F.col("u"), F.col("v")
+    current = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+    current = staged(current.filter(u != v).distinct(), "edges")
+    steps = 0
+    while not _is_star_forest(current):
+        both = current.union(current.select(v, u))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(smallest, "u").filter(v > u).select(v.alias("u"), F.col("m").alias("v")).distinct()
+        large = staged(large, "edges")
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        moved = large.join(smallest, "u").filter(v != F.col("m")).select(v.alias("u"), F.col("m").alias("v"))
+        current = staged(moved.union(smallest).distinct(), "edges")
+        steps += 1
+    log.info("components settled after %d steps", steps)
+    return current.select(u.alias("node"), v.alias("component"))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has one edge to its root and no root has one itself."""
+    ends = edges.select(F.col("u").alias("n"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    degrees = ends.groupBy("n").agg(F.sum("up").alias("ups"), F.min("up").alias("root"))
+    return degrees.filter((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("root") == 0))).isEmpty()
