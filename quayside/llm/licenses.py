@@ -57,9 +57,13 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    last = F.greatest(F.size(words) - (WIDTH - 1), F.lit(1))
-    hashed = F.transform(F.sequence(F.lit(1), last), lambda k: F.xxhash64(F.array_join(F.slice(words, k, WIDTH), " ")))
-    return F.when(F.size(words) > 0, hashed).otherwise(F.array().cast("array<bigint>"))
+    def hashed(bound: Column) -> Column:
+        last = F.greatest(F.size(bound) - (WIDTH - 1), F.least(F.size(bound), F.lit(1)))
+        places = F.slice(F.sequence(F.lit(0), last), 2, last)
+        return F.transform(places, lambda k: F.xxhash64(F.array_join(F.slice(bound, k, WIDTH), " ")))
+
+    # A lambda's argument is worked out once, not again for every shingle.
+    return F.transform(F.array(words), hashed)[0]
 
 
 def _minima(shingles: Column) -> Column:
