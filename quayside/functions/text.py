@@ -20,7 +20,7 @@ def width_length(col: Column | str) -> Column:
     beyond the width are cut silently, everything else counts, leading blanks
     included. Spark's ``length`` counts code points, not UTF-16 units.
     """
-    return F.length(F.regexp_replace(_col(col), " +$", ""))
+    return F.length(F.rtrim(_col(col)))
 
 
 def _make_normalizer():
@@ -61,4 +61,4 @@ def digits_only(col: Column | str) -> Column:
 def is_day_month_year(col: Column | str) -> Column:
     """True when text is exactly ``dd/MM/yyyy`` and names a real calendar date."""
     c = _col(col)
-    return c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & F.try_to_date(c, "dd/MM/yyyy").isNotNull()
+    return c.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z") & F.try_to_date(c, "dd/MM/yyyy").isNotNull()

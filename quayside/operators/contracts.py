@@ -21,12 +21,18 @@ def conform_types(df: DataFrame, schema: Mapping[str, str]) -> tuple[DataFrame,
     Returns ``(conformed, rejects)``. Omitted columns are filled with null.
     ``rejects`` has one row per input row and failing column: ``column_name``
     and the original ``value`` as text, plus every input column. A value fails
-    when it is not null and its cast is null (``try_cast`` never raises).
+    when it is not null and its cast is null (``try_cast`` never raises), or
+    when a number would lose its fraction; such values become null.
     """
     casts: dict[str, Column] = {}
+    numbers = dict(df.dtypes)
     for name, dtype in schema.items():
         if name in df.columns:
-            casts[name] = F.col(name).try_cast(dtype)
+            cast = F.col(name).try_cast(dtype)
+            if numbers.get(name) in ("double", "float") or numbers.get(name, "").startswith("decimal"):
+                whole = dtype.lower() in ("tinyint", "smallint", "int", "integer", "bigint", "long")
+                cast = F.when(F.col(name) == F.floor(name), cast) if whole else cast
+            casts[name] = cast
         else:
             casts[name] = F.lit(None).cast(dtype)
     conformed = df.select(*[casts[n].alias(n) for n in schema])

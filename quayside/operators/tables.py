@@ -136,11 +136,15 @@ def replace_table_contents(catalog: Catalog, qualified: str, df: DataFrame) -> N
 def merge_by_key(catalog: Catalog, qualified: str, updates: DataFrame, keys: Sequence[str]) -> None:
     """Upsert: rows of ``updates`` replace the table's rows with the same key; others stay.
 
+    Keys are unique on both sides. One full outer join reads each side once.
     Rerunning with the same updates leaves the table unchanged.
     """
     current = catalog.spark.table(catalog.name(qualified))
-    kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    replace_table_contents(catalog, qualified, kept.unionByName(updates.select(*current.columns)))
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema.fields]
+    old = current.select(*keys, F.struct(*current.columns).alias("_old"))
+    new = updates.select(*typed).select(*keys, F.struct(*current.columns).alias("_new"))
+    merged = old.join(new, list(keys), "full").select(F.coalesce("_new", "_old").alias("_row"))
+    replace_table_contents(catalog, qualified, merged.select("_row.*"))
 
 
 def create_view(catalog: Catalog, view: str, table: str, columns: Sequence[str] | None = None, distinct: bool = False) -> None:
@@ -228,17 +232,16 @@ def cluster_by_key(df: DataFrame, path: str, keys: Sequence[str | Column], parti
     ).parquet(path)
 
 
-_EXPORTED_HERE: set[str] = set()
+def export_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Write ``df`` as Parquet under ``path`` partitioned by ``partition_by``; return the folder written.
 
-
-def export_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` as Parquet under ``path`` partitioned by ``partition_by``.
-
-    At most ``MAX_RECORDS_PER_FILE`` rows per file; a null partition value
-    gets its own folder. Exporting again to a folder this process exported
-    to replaces it; any other existing folder is refused rather than
-    overwritten, so no data the job did not write is ever deleted.
+    Each export is a complete version of its own subfolder, which replaces the
+    one before as soon as its reader is pointed to it; nothing is ever added
+    to an earlier export or deleted from it. Rows are dealt out by partition
+    value first, so each value gets few files, large values several, of at
+    most ``MAX_RECORDS_PER_FILE`` rows. A null value gets its own folder.
     """
-    mode = "overwrite" if path in _EXPORTED_HERE else "errorifexists"
-    df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path)
-    _EXPORTED_HERE.add(path)
+    folder = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+    balanced = df.hint("rebalance", *partition_by)
+    balanced.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(folder)
+    return folder

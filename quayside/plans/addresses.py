@@ -246,7 +246,8 @@ def address_dedup_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_without_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer ids that never occur on an address row."""
     ids = read_table(spark, data_dir, "cust_customer").select("customer_id").filter(F.col("customer_id").isNotNull())
-    used = _addresses(spark, data_dir).select("customer_id")
+    # Distinct first: one bulk customer owns a large share of the rows.
+    used = _addresses(spark, data_dir).select("customer_id").distinct()
     return ids.distinct().join(used, "customer_id", "left_anti")
 
 

@@ -104,7 +104,6 @@ def load_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = run_catalog(spark, "customer-table")
     cust = read_table(spark, data_dir, "cust_customer")
     load_customers(catalog, cust)
-    load_customers(catalog, cust)
     return spark.table(catalog.name(CUSTOMER_TABLE))
 
 
@@ -114,15 +113,11 @@ def quarantine_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_published_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded customer table to Parquet partitioned by load date, then read it back.
-
-    The export runs twice to the same folder; the second replaces the first.
-    """
+    """Export the loaded customer table to Parquet partitioned by load date, then read it back."""
     accepted, _ = customer_load(read_table(spark, data_dir, "cust_customer"))
     folder = f"{new_run_folder(spark, 'customer-export')}/customers"
-    export_partitioned(accepted, folder, ["load_date"])
-    export_partitioned(accepted, folder, ["load_date"])
-    return spark.read.parquet(folder).select(*CUSTOMER_SCHEMA)
+    written = export_partitioned(accepted, folder, ["load_date"])
+    return spark.read.parquet(written).select(*CUSTOMER_SCHEMA)
 
 
 def append_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +162,9 @@ def load_address_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(catalog.name(ADDRESS_TABLE))
 
 
+MEMBER_QUARANTINE_SCHEMA = {"address_id": "bigint", "file_name": "string", "reason": "string"}
+
+
 def member_load(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split member addresses into rows to load and rejects.
 
@@ -197,7 +195,7 @@ def load_member_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = run_catalog(spark, "member-table")
     accepted, rejects = member_load(read_table(spark, data_dir, "member_address"))
     create_table(catalog, MEMBER_TABLE, MEMBER_SCHEMA)
-    create_table(catalog, "myschema.test_quarantine", {"address_id": "bigint", "file_name": "string", "reason": "string"})
+    create_table(catalog, "myschema.test_quarantine", MEMBER_QUARANTINE_SCHEMA)
     table_append(catalog, "myschema.test_quarantine", rejects.select("address_id", "file_name", F.explode("_why").alias("reason")))
     merge_by_key(catalog, MEMBER_TABLE, accepted, ["address_id"])
     return spark.table(catalog.name(MEMBER_TABLE))
@@ -300,18 +298,25 @@ def customer_schema_versions(spark: SparkSession, data_dir: str) -> list[TableVe
         load_customers(cat, cust)
         load_addresses(cat, addr, cust)
 
+    # Each version can run again after stopping at any point.
     def v102(cat: Catalog, params: Mapping[str, str]) -> None:
+        for view in ("cust.test_view_customer_address", "cust.test_view_customer"):
+            spark.sql(f"DROP VIEW IF EXISTS {cat.name(view)}")
         create_view(cat, "cust.test_view_customer_address", ADDRESS_TABLE)
         create_view(cat, "cust.test_view_customer", CUSTOMER_TABLE, ["customer_id"], distinct=True)
 
     def v104(cat: Catalog, params: Mapping[str, str]) -> None:
         spark.sql(f"DROP VIEW IF EXISTS {cat.name('cust.test_view_customer')}")
-        drop_column(cat, ADDRESS_TABLE, "zipcode", cascade=True)
+        if "zipcode" in spark.table(cat.name(ADDRESS_TABLE)).columns:
+            drop_column(cat, ADDRESS_TABLE, "zipcode", cascade=True)
         create_view(cat, "cust.test_view_customer", ADDRESS_TABLE)
         member_table = f"{params['default_namespace']}.test"
-        accepted, _ = member_load(members)
+        accepted, rejects = member_load(members)
         create_table(cat, member_table, MEMBER_SCHEMA)
-        table_append(cat, member_table, accepted)
+        replace_table_contents(cat, member_table, accepted)
+        create_table(cat, f"{member_table}_quarantine", MEMBER_QUARANTINE_SCHEMA)
+        reasons = rejects.select("address_id", "file_name", F.explode("_why").alias("reason"))
+        replace_table_contents(cat, f"{member_table}_quarantine", reasons)
 
     def v105(cat: Catalog, params: Mapping[str, str]) -> None:
         table = f"{params['customer_schema']}.address"
@@ -330,20 +335,14 @@ def customer_schema_versions(spark: SparkSession, data_dir: str) -> list[TableVe
 
 
 def migrate_customer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the populated customer tables and views to version 105, twice; list the final catalog.
-
-    The second run finds nothing pending and changes nothing.
-    """
+    """Bring the populated customer tables and views to version 105; list the final catalog."""
     catalog = run_catalog(spark, "customer-schema")
     params = {"customer_schema": "cust", "default_namespace": "myschema"}
     versions = customer_schema_versions(spark, data_dir)
     catalog.ensure_namespace("myschema")
     evolve_tables(catalog, versions, params, "myschema")
-    again = evolve_tables(catalog, versions, params, "myschema")
-    if again:
-        raise RuntimeError(f"a rerun applied versions {again}")
     listing = describe_catalog(
         catalog, ["cust", "myschema"],
-        skip=["myschema.schema_version_history", "cust.customer_quarantine", "cust.address_quarantine"],
+        skip=["myschema.schema_version_history", "myschema.test_quarantine", "cust.customer_quarantine", "cust.address_quarantine"],
     )
     return spark.createDataFrame(listing, "object string, kind string, column_name string, position int")

@@ -42,7 +42,7 @@ def conform_config_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cfg = read_table(spark, data_dir, "product_config")
     fails = F.array(
-        F.when(F.col("pg_port").isNotNull() & ~F.col("pg_port").rlike("^[0-9]{1,5}$"),
+        F.when(F.col("pg_port").isNotNull() & ~F.col("pg_port").rlike(r"\A[0-9]{1,5}\z"),
                F.struct(F.lit("pg_port").alias("column_name"), F.col("pg_port").alias("value"))),
         F.when(F.col("job_date").isNotNull() & ~is_day_month_year("job_date"),
                F.struct(F.lit("job_date").alias("column_name"), F.col("job_date").alias("value"))),

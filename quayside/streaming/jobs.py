@@ -192,14 +192,15 @@ def hourly_extraction_counts(
 
 
 def hourly_change_counts_with_watermark(
-    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "7 days", max_files: int | None = 8
+    spark: SparkSession, source: str, catalog: Catalog, target: str, checkpoint: str, delay: str = "7 days", max_files: int | None = None
 ) -> DataFrame:
     """Hourly row counts by source change time; rows later than the watermark are dropped.
 
-    Append mode emits each hour once the watermark passes it, to a Parquet
-    file sink whose commit log makes output exactly-once. State for closed
-    hours is dropped, so state stays bounded however long the stream runs.
+    Every batch writes the counts of the hours it changed, so hours still open
+    are reported too; the latest count of an hour is its result. The watermark
+    lets the stream forget closed hours, so its state stays bounded.
     """
+    create_table(catalog, target, {"batch_id": "bigint", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "rows": "bigint"})
     # Watermarks need a zoned timestamp; the local change time is read as one.
     stream = file_stream(spark, source, ADDRESS_SCHEMA, max_files).withColumn(
         "event_time", F.col("updated_at").cast("timestamp")
@@ -209,16 +210,14 @@ def hourly_change_counts_with_watermark(
         F.col("window.end").cast("timestamp_ntz").alias("window_end"),
         "rows",
     )
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return spark.read.parquet(output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        present = spark.table(catalog.name(target)).filter(F.col("batch_id") == batch_id)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        table_append(catalog, target, rows.join(present, ["batch_id", "window_start"], "left_anti"))
+
+    run_available(_start(counts, write, checkpoint, mode="update"))
+    return latest_per_key(spark.table(catalog.name(target)), ["window_start"], ["batch_id"], ["window_end", "rows"])
 
 
 ADDRESS_CURRENT_COLUMNS = ["source_ref", "customer_id", "status", "address1", "city", "zipcode", "updated_at", "extracted_at", "file_name"]
