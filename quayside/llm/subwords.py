@@ -24,6 +24,8 @@ MARK = "▁"
 #: Stands for a mark that the text itself contains; no text holds a lone surrogate.
 _OWN_MARK = "\ud800"
 _CUT = "\ud801"
+#: Texts whose words a worker holds at a time.
+TEXTS = 500
 #: Segmented words that a worker remembers.
 REMEMBERED = 300_000
 
@@ -123,9 +125,11 @@ def encode_text(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+        parts = [vocabulary.encode(texts.slice(k, TEXTS)) for k in range(0, max(1, len(texts)), TEXTS)]
+        return pa.concat_arrays(parts)
 
-    return encode(text)
+    # So marked, a column of ids that several expressions read is worked out once.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
