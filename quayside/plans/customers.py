@@ -8,7 +8,7 @@ lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import digits_only, strip_blanks
@@ -121,3 +121,37 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NUL
   file_name DESC NULLS LAST, status DESC NULLS LAST, name DESC NULLS LAST, title DESC NULLS LAST,
   phone DESC NULLS LAST, load_date DESC NULLS LAST) = 1
 """
+
+
+def with_version_in_force(rows: DataFrame, versions: DataFrame, key: str, at: str, order: list[str], carry: dict[str, str]) -> DataFrame:
+    """``rows`` with columns of the version of ``key`` that was in force at time ``at``.
+
+    ``versions`` has ``key``, ``at`` and the columns of ``order``, of which the
+    greatest wins where versions start at the same time (null lowest).
+    ``carry`` maps its columns to output names. Each row meets one validity
+    interval at most, so it stays one row; without a version its new columns
+    are null. A key with very many rows can be split between tasks.
+    """
+    latest = versions.filter(F.col(key).isNotNull()).groupBy(key, at).agg(F.max(F.struct(*order)).alias("_v"))
+    following = Window.partitionBy(key).orderBy(at)
+    spans = latest.select(
+        F.col(key).alias("_key"),
+        F.col(at).alias("_from"),
+        F.lead(at).over(following).alias("_to"),
+        *[(F.col(at) if c == at else F.col(f"_v.{c}")).alias(name) for c, name in carry.items()],
+    )
+    in_force = (F.col(key) == F.col("_key")) & (F.col(at) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
+    return rows.join(spans, in_force, "left").drop("_key", "_from", "_to")
+
+
+def address_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct address change with the customer's name and status at that moment."""
+    changes = read_table(spark, data_dir, "cust_address").distinct().select("source_ref", "customer_id", "updated_at")
+    return with_version_in_force(
+        changes,
+        read_table(spark, data_dir, "cust_customer"),
+        key="customer_id",
+        at="updated_at",
+        order=["file_name", "status", "name", "title", "phone"],
+        carry={"name": "customer_name", "status": "customer_status", "updated_at": "customer_since"},
+    )

@@ -96,7 +96,7 @@ def top_feed_merchants(spark: SparkSession, data_dir: str, min_share: float = 0.
     )
 
 
-def _named_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (merchant_id, name_norm) over valid lines with a non-blank name.
 
     Names are normalized after the distinct, so the Python normalization runs
@@ -111,7 +111,7 @@ def _named_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants sent under two or more names once case, blanks and Unicode form are ignored."""
     return (
-        _named_pairs(spark, data_dir)
+        named_pairs(spark, data_dir)
         .groupBy("merchant_id")
         .agg(F.count(F.lit(1)).alias("names"))
         .filter(F.col("names") >= 2)
@@ -121,7 +121,7 @@ def merchant_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_name_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized trading names carried by two or more merchant ids."""
     return (
-        _named_pairs(spark, data_dir)
+        named_pairs(spark, data_dir)
         .groupBy("name_norm")
         .agg(F.count(F.lit(1)).alias("merchants"))
         .filter(F.col("merchants") >= 2)

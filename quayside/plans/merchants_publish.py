@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions import parse_id, strip_blanks, width_length
 from quayside.operators.audit import reconcile
 from quayside.operators.rename import rename_columns
-from quayside.operators.tables import Catalog, create_table, merge_by_key, table_append
+from quayside.operators.tables import Catalog, create_table, replace_table_contents, table_append
 from quayside.operators.views import source_view, sql_view
 from quayside.sources.files import counted, csv_scan
 from quayside.sources.tables import read_table
@@ -29,6 +29,7 @@ MERCHANT_TABLE = "merchant.merchant_details"
 MERCHANT_QUARANTINE = "merchant.merchant_details_quarantine"
 MERCHANT_SCHEMA = {"merchant_id": "bigint", "merchant_name": "string"}
 MERCHANT_COLUMN_MAP = {"RetailerID": "merchant_id", "RetailerName": "merchant_name"}
+BAD_ID_SCHEMA = {"file_name": "string", "line_no": "int", "RetailerID": "string", "RetailerName": "string", "reason": "string"}
 FEED_CSV_SCHEMA = "RetailerID string, RetailerName string"
 NAME_WIDTH = 256
 
@@ -118,9 +119,15 @@ def merged_merchants(feed_names: DataFrame, current: DataFrame) -> DataFrame:
 def upsert_merchants(spark: SparkSession, catalog: Catalog, lines: DataFrame, target: str = MERCHANT_TABLE) -> None:
     """Merge feed lines into the served table by merchant id. Rerunning changes nothing."""
     current = spark.table(catalog.name(target))
-    merged = merged_merchants(newest_feed_names(lines), current)
-    changed = merged.join(current, ["merchant_id", "merchant_name"], "left_anti")
-    merge_by_key(catalog, target, changed, ["merchant_id"])
+    replace_table_contents(catalog, target, merged_merchants(newest_feed_names(lines), current))
+
+
+def quarantine_bad_ids(catalog: Catalog, feed: DataFrame) -> None:
+    """Replace the quarantine table's rows by the feed's distinct lines without a usable id."""
+    create_table(catalog, MERCHANT_QUARANTINE, BAD_ID_SCHEMA)
+    bad = feed.filter(parse_id("RetailerID").isNull()).dropDuplicates(["file_name", "line_no"])
+    reason = F.when(F.col("RetailerID").isNull(), "null_key").otherwise("bad_key")
+    replace_table_contents(catalog, MERCHANT_QUARANTINE, bad.withColumn("reason", reason))
 
 
 def load_served_merchants(spark: SparkSession, data_dir: str, catalog: Catalog) -> str:
@@ -130,17 +137,18 @@ def load_served_merchants(spark: SparkSession, data_dir: str, catalog: Catalog)
     return phys
 
 
-def upsert_merchant_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_merchant_details(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
     """Merge the feed into the served merchants so each id carries its newest valid name.
 
-    The merge runs twice; the second run finds nothing to change.
+    Lines without a usable id go to quarantine. ``catalog`` is where the
+    served table is kept, by default an area of this run's own.
     """
-    catalog = run_catalog(spark, "upsert-merchants")
-    phys = load_served_merchants(spark, data_dir, catalog)
-    lines = _feed_lines_ordered(spark, data_dir)
-    upsert_merchants(spark, catalog, lines)
-    upsert_merchants(spark, catalog, lines)
-    return spark.table(phys)
+    catalog = catalog or run_catalog(spark, "upsert-merchants")
+    if not catalog.exists(MERCHANT_TABLE):
+        load_served_merchants(spark, data_dir, catalog)
+    quarantine_bad_ids(catalog, read_table(spark, data_dir, "merchant_feed"))
+    upsert_merchants(spark, catalog, _feed_lines_ordered(spark, data_dir))
+    return spark.table(catalog.name(MERCHANT_TABLE))
 
 
 @dataclass
