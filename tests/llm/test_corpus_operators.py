@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.exact_search import top_inner_products
 from quayside.llm.languages import identify_language, language_dictionaries
-from quayside.llm.licenses import license_notices
+from quayside.llm.licenses import known_notices, license_notices
 from quayside.llm.mixing import mix_sources, target_sizes
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.neighbours import nearest_neighbours
@@ -190,6 +190,30 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license, r.containment) for r in found} == {(1, "MIT", 1.0), (7, "GPL-3.0", 1.0)}
 
 
+def test_licenses_by_name_notice_and_full_text(spark):
+    known = {name: text for name, text in known_notices() if len(text) > 500}
+    expected = {
+        "It is licensed under the MIT License.": {"MIT"},
+        "This module is distributed under the ISC license": {"ISC"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+        "SPDX-License-Identifier: MIT-0": {"MIT-0"},
+        "Text is available under CC BY-SA 4.0 unless noted": {"CC-BY-SA-4.0"},
+        "Under the Creative Commons Attribution-ShareAlike 3.0 Unported license": {"CC-BY-SA-3.0"},
+        "To the public domain under CC0 1.0 Universal": {"CC0-1.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "subject to the terms of the Mozilla Public License, v. 2.0. If a copy": {"MPL-2.0"},
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or": {"GPL-2.0"},
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License": {"AGPL-3.0"},
+        "Licensed under the Apache License, Version 2.0, or released under the MIT license": {"Apache-2.0", "MIT"},
+        "The license of the club is a matter of public record.": set(),
+        **{f"Copyright 2020 A. Nyone\n{text}\nThe end": {name} for name, text in known.items()},
+    }
+    found = {k: set() for k in range(1, len(expected) + 1)}
+    for row in license_notices(docs_of(spark, list(expected))).collect():
+        found[row.doc_id].add(row.license)
+    assert len(known) > 20 and dict(zip(expected, found.values(), strict=True)) == expected
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     from corpus_pipeline import STAGES
 
