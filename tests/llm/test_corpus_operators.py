@@ -214,6 +214,13 @@ def test_licenses_by_name_notice_and_full_text(spark):
     assert len(known) > 20 and dict(zip(expected, found.values(), strict=True)) == expected
 
 
+def test_licenses_with_words_inserted_at_any_place(spark):
+    notice = "Redistribution and use in source and binary forms, with or without {}modification, are permitted provided that the following conditions are met"
+    texts = [f"{'la ' * k}{notice.format('any small ' * n)}" for k in range(40) for n in (0, 1, 5)]
+    found = license_notices(docs_of(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, "BSD") for k in range(1, len(texts) + 1)]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     from corpus_pipeline import STAGES
 
