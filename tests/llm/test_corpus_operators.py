@@ -157,6 +157,17 @@ def test_personal_data(spark):
     assert [r.t for r in found[1:]] == ["", None, "1" * 50_000, "a" * 50_000]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # All numbers are made up for this test or are the usual examples.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "SE45 5000 0000 0583 9825 7466", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"{n}{after}" for n in numbers for after in (" BIC CAIXESBB", " A 1", " 1234 5678", ", x", "")]
+    texts += ["ES91 2100 0418 4502 0005 1333 BIC", "ES91 2100 0418 4502 0005 1332X"]
+    found = docs_of(spark, texts).select("doc_id", "text", personal_data("text").alias("r"), redacted("text").alias("t")).orderBy("doc_id").collect()
+    spans = [[r.text[s.start : s.end] for s in r.r if s.kind == "iban"] for r in found]
+    assert spans == [[n] for n in numbers for _ in range(5)] + [[], []]
+    assert found[0].t == "[IBAN] BIC CAIXESBB"
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(7)
     shared, texts = words(rng, 60), [None, "", "short", "la " * 90]
