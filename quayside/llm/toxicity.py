@@ -22,13 +22,15 @@ LABELLED = 50_000
 #: Words in fewer documents than this are not learned; of the others, at most so many with the largest weights.
 MIN_DOCUMENTS, MAX_WORDS = 5, 20_000
 #: The prior is worth this share of the labelled documents.
-PRIOR = 1 / 150
+PRIOR = 1 / 50
+#: Documents added to both counts of a word in its standard error, which is endless for a count of 0.
+SMOOTHING = 1
 #: The least weight that makes a word toxic.
 MIN_WEIGHT = 2.0
 #: Cost of each other word within a passage.
 WORD_COST = 0.05
 #: Chance segments per word of text, and the length that shorter texts count as.
-DENSITY, LEAST_WORDS = 0.1, 50
+DENSITY, LEAST_WORDS = 0.2, 50
 #: Passages below this total are not reported.
 MIN_PASSAGE = 3.0
 
@@ -60,7 +62,7 @@ def toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     expected = PRIOR * (F.col("t") + F.col("c"))
     t, c = F.col("t") + expected, F.col("c") + expected
     odds = F.log(t / (F.col("all_t") + prior - t)) - F.log(c / (F.col("all_c") + prior - c))
-    weight = odds - 2 * F.sqrt(1 / t + 1 / c)
+    weight = odds - 2 * F.sqrt(1 / (F.col("t") + SMOOTHING) + 1 / (F.col("c") + SMOOTHING))
     top = counts.select("word", weight.alias("weight")).filter(F.col("weight") >= MIN_WEIGHT).orderBy(F.desc("weight"), "word").limit(MAX_WORDS)
     return {row["word"]: row["weight"] for row in top.collect()}
 

@@ -140,6 +140,14 @@ def test_toxicity_learns_marked_words(spark):
     assert [(p.first_word, p.last_word) for p in found[0].passages] == [(1, 1)]
 
 
+def test_toxicity_learns_from_few_documents(spark):
+    rng = random.Random(10)
+    # "grumpf" stands for a toxic word; it is made up for this test.
+    texts = [words(rng, 40) + (" grumpf" if k % 10 == 0 else "") for k in range(80)]
+    docs = docs_of(spark, texts)
+    assert set(toxic_words(docs, docs.select("doc_id", F.col("text").contains("grumpf").cast("int").alias("toxic")))) == {"grumpf"}
+
+
 def test_personal_data(spark):
     # All numbers and addresses are made up for this test.
     text = "é a@b.c.d x 10.0.0.256 10.0.0.1.2, 4111 1111 1111 1111, 4111111111111112 +1 (017) 555-7713 GB82 WEST 1234 5698 7654 32."
