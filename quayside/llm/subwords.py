@@ -1,6 +1,6 @@
 """Subword encoding and decoding with the vocabulary of a SentencePiece model.
 
-A text is split before each blank into marked words. The distinct words of a
+A text is split before each run of blanks into marked words. The distinct words of a
 batch are segmented in sorted order, that is, depth-first along the trie they
 form: the best scores up to each character depend on the characters before it
 alone, so a word reuses those of the prefix it shares with its predecessor.
@@ -30,6 +30,13 @@ TEXTS = 500
 REMEMBERED = 300_000
 
 
+def _marked_words(text: str) -> list[str]:
+    """The text's words, each with the whole run of blanks before it."""
+    marked = (MARK + text.replace(MARK, _OWN_MARK)).replace(" ", _CUT + MARK).replace(MARK + _CUT, MARK)
+    # No piece contains a line break, so words can also be cut before one.
+    return marked.replace("\n", _CUT + "\n").split(_CUT)
+
+
 @dataclass
 class Vocabulary:
     """Scores and ids of the pieces and of what they end in, and the ids of the 256 single bytes."""
@@ -54,7 +61,7 @@ class Vocabulary:
             scores = [-math.log(2 - s) for s in scores]
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         names = {i: model.id_to_piece(i) for i in plain}
-        pieces = {name: (scores[i], i) for i, name in names.items() if MARK not in name[1:]}
+        pieces = {name: (scores[i], i) for i, name in names.items() if MARK not in name.lstrip(MARK)}
         tails = {name[k:]: (-math.inf, -1) for name in pieces for k in range(1, len(name))} | pieces
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         raw = [names[i].replace(MARK, " ").encode() if i in names else b"" for i in ids]
@@ -90,11 +97,7 @@ class Vocabulary:
             last = word
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        # No piece contains a line break, so words can also be cut before one.
-        marked = [
-            (MARK + t.replace(MARK, _OWN_MARK).replace(" ", _CUT + MARK).replace("\n", _CUT + "\n")).split(_CUT) if t else []
-            for t in texts.to_pylist()
-        ]
+        marked = [_marked_words(t) if t else [] for t in texts.to_pylist()]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn({w for words in marked for w in words if w not in self.known})

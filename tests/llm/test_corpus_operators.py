@@ -1,10 +1,12 @@
 """Each corpus operator against brute force or an exact round trip, on small made-up rows."""
 
 import hashlib
+import math
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,6 +203,22 @@ def test_subwords_restore_every_text(spark):
     assert found[1].ids == [] and found[2].ids is None
 
 
+def test_subwords_of_indented_text_score_best():
+    vocabulary = load_vocabulary()
+    rng = random.Random(11)
+    texts = [" " * 15, "  if x:" + " " * 16 + "return y  ", *("".join(rng.choices(["  ", " ", "the", "re", "turn", " " * 9], k=12)) for _ in range(50))]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert found[0] == [vocabulary.raw.index(b" " * 16)]
+    assert vocabulary.decode(pa.array(found, pa.list_(pa.int32()))).to_pylist() == texts
+    scores = {piece: score for piece, (score, piece_id) in vocabulary.tails.items() if piece_id >= 0}
+    by_id = {piece_id: score for score, piece_id in vocabulary.tails.values()}
+    for text, ids in zip(texts, found, strict=True):
+        marked, best = "▁" + text.replace(" ", "▁"), [0.0]
+        for end in range(1, len(marked) + 1):
+            best.append(max(best[k] + scores.get(marked[k:end], -math.inf) for k in range(end)))
+        assert sum(by_id[i] for i in ids) == pytest.approx(best[-1])
+
+
 def test_licenses(spark):
     filler = words(random.Random(8), 500)
     texts = [f"{filler} Released under the\nMIT license! {filler}", filler, "", None, "This work is licensed under the GNU General Public Licence, version 3", "license license"]
