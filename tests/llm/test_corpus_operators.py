@@ -229,6 +229,7 @@ def test_licenses(spark):
 
 def test_licenses_by_name_notice_and_full_text(spark):
     known = {name: text for name, text in known_notices() if len(text) > 500}
+    # The sentences and the author are made up for this test.
     expected = {
         "It is licensed under the MIT License.": {"MIT"},
         "This module is distributed under the ISC license": {"ISC"},
