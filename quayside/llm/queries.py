@@ -15,10 +15,13 @@ from quayside.llm.licenses import license_notices
 from quayside.llm.mixing import mix_sources
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.neighbours import nearest_neighbours
+from quayside.llm.ngram_join import ngram_classes
 from quayside.llm.personal_data import personal_data
 from quayside.llm.repeated_passages import remove_repeated_passages
 from quayside.llm.subwords import decode_ids, encode_text, load_vocabulary
+from quayside.llm.token_alignment import TokenizerPair, align_tokens
 from quayside.llm.toxicity import toxic_words, toxicity
+from quayside.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +95,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that documents name in their texts."""
     return license_notices(_documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are."""
+    found = align_tokens(_documents(spark, data_dir), TokenizerPair.load())
+    sizes = [F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab"]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("doc_id", *sizes, "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the sixteen leading components of the collection, with variance 1 each."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def ngram_join_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document under links between sets of 4-word n-grams that overlap by 85% or more."""
+    return ngram_classes(_documents(spark, data_dir))

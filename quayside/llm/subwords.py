@@ -140,6 +140,6 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:
-        return vocabulary.decode(values)
+        return pa.concat_arrays([vocabulary.decode(values.slice(k, TEXTS)) for k in range(0, max(1, len(values)), TEXTS)])
 
     return decode(ids)
