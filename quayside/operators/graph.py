@@ -27,7 +27,7 @@ def linked_components(links: DataFrame, entity: str, attribute: str) -> DataFram
     """
     pairs = links.select(F.col(entity).alias("_e"), F.col(attribute).alias("_a"))
     pairs = staged(pairs.filter(F.col("_e").isNotNull()).distinct(), "links")
-    first = pairs.filter(F.col("_a").isNotNull()).groupBy("_a").agg(F.min("_e").alias("_first"))
+    first = staged(pairs.filter(F.col("_a").isNotNull()).groupBy("_a").agg(F.min("_e").alias("_first")), "first-entities")
     stars = pairs.join(first, "_a").select("_e", "_first")
     roots = component_roots(stars, "_e", "_first")
     return (
@@ -45,8 +45,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     larger neighbours, then its smaller ones, to its smallest neighbour. Each
     step keeps components as they are and never adds edges, and the number of
     steps grows with the logarithm of the number of nodes, so long chains need
-    no round limit. Steps are written to the shared folder to cut lineage. Joins have one row per node on one side, so adaptive execution
-    can split a node that holds a large share of the edges.
+    no round limit. Steps are written to the shared folder to cut lineage.
+    So is the smallest neighbour of each node before it is joined: adaptive
+    execution splits a node that holds a large share of the edges only where
+    the join reads both sides from files, not from an aggregation.
     """
     u, v = F.col("u"), F.col("v")
     current = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
@@ -54,10 +56,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     steps = 0
     while not _is_star_forest(current):
         both = current.union(current.select(v, u))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        smallest = staged(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "smallest")
         large = both.join(smallest, "u").filter(v > u).select(v.alias("u"), F.col("m").alias("v")).distinct()
         large = staged(large, "edges")
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = staged(large.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         moved = large.join(smallest, "u").filter(v != F.col("m")).select(v.alias("u"), F.col("m").alias("v"))
         current = staged(moved.union(smallest).distinct(), "edges")
         steps += 1
