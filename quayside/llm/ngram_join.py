@@ -33,6 +33,8 @@ from quayside.workspace import staged
 FRAGMENT_BITS = 2
 #: Parity words of 64 bits each.
 PARITY_WORDS = 8
+#: Rarest n-grams of a set that tell whether a pair has met before.
+FIRST_GRAMS = 32
 #: Sets that share an n-gram are compared in blocks of this many.
 BLOCK_SETS = 2048
 
@@ -90,18 +92,15 @@ def linked_pairs(sets: DataFrame, percent: int) -> DataFrame:
     own = F.col("size") - F.size("shared")
     # Own n-grams are the rarest; what is left of the allowance, and one more, are the rarest shared ones.
     allowed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - own
-    rarest = staged(
-        ordered.filter(allowed > 0).select("digest", "size", F.explode(F.slice("shared", F.lit(1), allowed.cast("int"))).alias("key")).join(
-            sets.select("digest", "parities"), "digest"
-        ),
-        "rarest-grams",
-    )
+    prefixes = ordered.filter(allowed > 0).select("digest", "size", F.slice("shared", F.lit(1), allowed.cast("int")).alias("keys"))
+    prefixes = prefixes.withColumn("first", F.slice(F.col("keys.gram"), 1, FIRST_GRAMS)).join(sets.select("digest", "parities"), "digest")
+    rarest = staged(prefixes.select("digest", "size", "first", "parities", F.explode("keys").alias("key")), "rarest-grams")
     # A common n-gram's sets are dealt out in blocks, each block of one side meeting all of the other.
     blocks = F.ceil(F.col("key.holders") / BLOCK_SETS).cast("int")
-    sides = rarest.select(F.col("key.gram").alias("gram"), blocks.alias("blocks"), "digest", "size", "parities")
+    sides = rarest.select(F.col("key.gram").alias("gram"), blocks.alias("blocks"), "digest", "size", "first", "parities")
     left = sides.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
     right = sides.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left, right = (s.select("gram", "block", *[F.col(c).alias(f"{c}_{side}") for c in ("digest", "size", "parities")]) for s, side in ((left, "a"), (right, "b")))
+    left, right = (s.select("gram", "block", *[F.col(c).alias(f"{c}_{side}") for c in ("digest", "size", "first", "parities")]) for s, side in ((left, "a"), (right, "b")))
     sizes = F.col("size_a") + F.col("size_b")
     differ = reduce(Column.__add__, [F.bit_count(F.col("parities_a")[k].bitwiseXOR(F.col("parities_b")[k])) for k in range(PARITY_WORDS)])
     possible = (
@@ -109,7 +108,10 @@ def linked_pairs(sets: DataFrame, percent: int) -> DataFrame:
         & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
         & (differ * (100 + percent) <= sizes * (100 - percent))
     )
-    joined = left.join(right, (left["gram"] == right["gram"]) & (left["block"] == right["block"]) & possible)
+    # A pair that shares several of its rarest n-grams comes from the first one.
+    common = F.array_intersect("first_a", "first_b")
+    once = (F.size(common) == 0) | (F.get(common, F.lit(0)) == left["gram"])
+    joined = left.join(right, (left["gram"] == right["gram"]) & (left["block"] == right["block"]) & possible & once)
     pairs = staged(joined.select("digest_a", "digest_b", "size_a", "size_b").distinct(), "possible-pairs")
 
     fragment = F.shiftrightunsigned("gram", 64 - FRAGMENT_BITS)
