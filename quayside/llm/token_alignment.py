@@ -31,7 +31,7 @@ from quayside.workspace import staged
 #: How byte-level merging splits a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text, and tokens, that a worker aligns at a time; one longer text makes a slice of its own.
-SLICE_BYTES, SLICE_TOKENS = 2**21, 2**20
+SLICE_BYTES, SLICE_TOKENS = 2**20, 2**17
 #: Pairs of ids whose counts a worker holds. Further pairs are dealt out by their second id and take another pass.
 PAIRS_AT_ONCE = 4_000_000
 
@@ -84,9 +84,10 @@ def _slices(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
 
 def _joined(tokens: pa.ListArray, spelled: pa.Array) -> list[bytes]:
     """The bytes that each list's tokens spell together."""
-    lengths = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy()[tokens.flatten().to_numpy()])])
-    everything = b"".join(spelled.take(tokens.flatten()).to_pylist())
-    ends = lengths[tokens.offsets.to_numpy() - tokens.offsets[0].as_py()]
+    # Spelled out in order, the tokens lie side by side in one buffer.
+    spelled_out = spelled.take(tokens.flatten())
+    places = np.frombuffer(spelled_out.buffers()[1], np.int32)
+    everything, ends = spelled_out.buffers()[2].to_pybytes(), places[tokens.offsets.to_numpy()].tolist()
     return [everything[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
