@@ -45,8 +45,15 @@ def applied_versions(catalog: Catalog, history: str) -> set[int]:
     """Version numbers with a successful history row."""
     if not catalog.exists(history):
         return set()
-    rows = catalog.spark.table(catalog.name(history)).filter(F.col("success")).select("version").distinct().collect()
-    return {int(r["version"]) for r in rows}
+    number = F.col("version").try_cast("double").alias("number")
+    rows = catalog.spark.table(catalog.name(history)).filter(F.col("success")).select(number).distinct().collect()
+    return {int(r["number"]) for r in rows if r["number"] is not None and r["number"] % 1 == 0}
+
+
+def is_blocked(versions: Sequence[TableVersion], applied: set[int]) -> bool:
+    """True when a version still to apply is lower than one already applied: applying it now would break the order."""
+    ours = {v.number for v in versions}
+    return any(number < max(applied & ours, default=0) for number in ours - applied)
 
 
 def evolve_tables(

@@ -189,32 +189,49 @@ def dependent_views(catalog: Catalog, table: str, column: str) -> list[str]:
     return found
 
 
+def finish_swap(catalog: Catalog, table: str) -> bool:
+    """Complete the swap of a rewritten ``table`` that stopped half-way; True if there was one to complete.
+
+    The old table gives up its name only when its rewritten copy is complete,
+    so a copy without a table of the proper name is ready to take it over.
+    """
+    spark, new, old = catalog.spark, f"{table}__new", f"{table}__old"
+    stopped = catalog.exists(new) and catalog.exists(old) and not catalog.exists(table)
+    if stopped:
+        spark.sql(f"ALTER TABLE {catalog.name(new)} RENAME TO {catalog.name(table)}")
+    if catalog.exists(table) and catalog.exists(old):
+        spark.sql(f"DROP TABLE {catalog.name(old)}")
+    return stopped
+
+
 def drop_column(catalog: Catalog, table: str, column: str, cascade: bool = False) -> list[str]:
     """Remove ``column`` from ``table``, keeping every row; returns the views dropped.
 
     Views that read the column block the change unless ``cascade``, which
     drops them; other views keep working. The table is rewritten without
-    the column to a new location, and the catalog entry is swapped only when
-    the new copy is complete. Dropping an absent column is an error.
+    the column to a new location, and the copy takes the table's name only when
+    it is complete. A drop that stopped at any point can be run again. Dropping
+    an absent column is an error.
     """
     spark = catalog.spark
     phys = catalog.name(table)
+    if finish_swap(catalog, table) and column not in spark.table(phys).columns:
+        return []
     current = spark.table(phys)
     if column not in current.columns:
         raise ValueError(f"column {column!r} does not exist in {table}")
     deps = dependent_views(catalog, table, column)
     if deps and not cascade:
         raise ValueError(f"cannot drop {column!r} from {table}: views {deps} depend on it")
-    staging = f"{table}__rewrite_{uuid.uuid4().hex[:6]}"
+    new, old = f"{table}__new", f"{table}__old"
     kept = [f for f in current.schema.fields if f.name != column]
-    create_table(catalog, staging, StructType(kept), if_absent=False)
-    current.select(*[f.name for f in kept]).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(
-        catalog.name(staging)
-    )
+    spark.sql(f"DROP TABLE IF EXISTS {catalog.name(new)}")  # an incomplete copy; only its catalog entry goes
+    create_table(catalog, new, StructType(kept), if_absent=False)
+    table_append(catalog, new, current)
     for v in deps:
         spark.sql(f"DROP VIEW IF EXISTS {catalog.name(v)}")
-    spark.sql(f"DROP TABLE {phys}")
-    spark.sql(f"ALTER TABLE {catalog.name(staging)} RENAME TO {phys}")
+    spark.sql(f"ALTER TABLE {phys} RENAME TO {catalog.name(old)}")
+    finish_swap(catalog, table)
     return deps
 
 

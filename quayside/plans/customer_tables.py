@@ -26,6 +26,7 @@ from quayside.operators.tables import (
     create_view,
     drop_column,
     export_partitioned,
+    finish_swap,
     merge_by_key,
     replace_stored_view,
     replace_table_contents,
@@ -36,7 +37,7 @@ from quayside.plans.addresses import ADDRESS_WIDTHS
 from quayside.plans.customers import CUSTOMER_WIDTHS
 from quayside.plans.merchants_publish import run_catalog
 from quayside.sources.tables import read_table
-from quayside.workspace import new_run_folder
+from quayside.workspace import new_run_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,8 @@ def customer_load(cust: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies count once. Rows failing the key or a width are rejected; among
     the rest, each id keeps its latest row, and an id whose latest time is
     shared by different rows is a key conflict: all those rows are rejected
-    and the id is not loaded. Older versions are superseded, not rejected.
+    and the id is not loaded. Older versions are superseded, not rejected
+    (``superseded_rows`` finds them).
     """
     rows = cust.distinct().withColumn("_why", _reasons(CUSTOMER_WIDTHS, "customer_id"))
     eligible = rows.filter(F.size("_why") == 0).drop("_why")
@@ -90,12 +92,27 @@ def customer_load(cust: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, failed.unionByName(conflict_rows)
 
 
+def superseded_rows(cust: DataFrame) -> DataFrame:
+    """Eligible rows older than the latest eligible row of their customer, as quarantine rows."""
+    eligible = cust.distinct().filter(F.size(_reasons(CUSTOMER_WIDTHS, "customer_id")) == 0)
+    latest = staged(eligible.groupBy("customer_id").agg(F.max("updated_at").alias("_latest")), "latest-times")
+    older = eligible.join(latest, "customer_id").filter(F.col("updated_at") < F.col("_latest"))
+    return older.select("customer_id", "updated_at", "file_name", F.lit("superseded").alias("reason"))
+
+
 def load_customers(catalog: Catalog, cust: DataFrame) -> None:
-    """Create ``cust.customer`` if absent and merge the extract into it by customer id."""
+    """Create ``cust.customer`` if absent and merge the extract into it by customer id.
+
+    Every row of the extract that is not loaded is in
+    ``cust.customer_quarantine`` with its reason. Rows that an earlier load of
+    the same files left there are replaced, so loading again changes nothing.
+    """
     accepted, rejects = customer_load(cust)
     create_table(catalog, CUSTOMER_TABLE, CUSTOMER_SCHEMA)
     create_table(catalog, "cust.customer_quarantine", QUARANTINE_SCHEMA)
-    table_append(catalog, "cust.customer_quarantine", rejects)
+    earlier = catalog.spark.table(catalog.name("cust.customer_quarantine")).join(cust.select("file_name").distinct(), "file_name", "left_anti")
+    kept_out = rejects.unionByName(superseded_rows(cust)).unionByName(earlier)
+    replace_table_contents(catalog, "cust.customer_quarantine", kept_out)
     merge_by_key(catalog, CUSTOMER_TABLE, accepted, ["customer_id"])
 
 
@@ -144,15 +161,20 @@ def address_load(addr: DataFrame, customers: DataFrame) -> tuple[DataFrame, Data
     return rows.filter(F.size("_why") == 0).drop("_why"), rows.filter(F.size("_why") > 0)
 
 
-def load_addresses(catalog: Catalog, addr: DataFrame, customers: DataFrame) -> None:
-    """Create ``cust.address`` if absent and append passing rows with new identity ids."""
+def load_addresses(catalog: Catalog, addr: DataFrame, customers: DataFrame, replace: bool = False) -> None:
+    """Create ``cust.address`` if absent and append passing rows with new identity ids.
+
+    With ``replace`` the rows take the place of the table's earlier ones, so a
+    first load that stopped half-way can run again.
+    """
     accepted, rejects = address_load(addr, customers)
     create_table(catalog, ADDRESS_TABLE, ADDRESS_SCHEMA)
     create_table(catalog, "cust.address_quarantine", {"source_ref": "string", "customer_id": "bigint", "reason": "string"})
-    table_append(catalog, "cust.address_quarantine", rejects.select("source_ref", "customer_id", F.explode("_why").alias("reason")))
-    top = catalog.spark.table(catalog.name(ADDRESS_TABLE)).agg(F.max("address_id")).first()[0] or 0
+    write = replace_table_contents if replace else table_append
+    write(catalog, "cust.address_quarantine", rejects.select("source_ref", "customer_id", F.explode("_why").alias("reason")))
+    top = 0 if replace else catalog.spark.table(catalog.name(ADDRESS_TABLE)).agg(F.max("address_id")).first()[0] or 0
     numbered = assign_identity(accepted, ["extracted_at", "source_ref", "updated_at"], "address_id", start_after=top)
-    table_append(catalog, ADDRESS_TABLE, numbered)
+    write(catalog, ADDRESS_TABLE, numbered)
 
 
 def load_address_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +318,7 @@ def customer_schema_versions(spark: SparkSession, data_dir: str) -> list[TableVe
 
     def v101(cat: Catalog, params: Mapping[str, str]) -> None:
         load_customers(cat, cust)
-        load_addresses(cat, addr, cust)
+        load_addresses(cat, addr, cust, replace=True)
 
     # Each version can run again after stopping at any point.
     def v102(cat: Catalog, params: Mapping[str, str]) -> None:
@@ -307,6 +329,7 @@ def customer_schema_versions(spark: SparkSession, data_dir: str) -> list[TableVe
 
     def v104(cat: Catalog, params: Mapping[str, str]) -> None:
         spark.sql(f"DROP VIEW IF EXISTS {cat.name('cust.test_view_customer')}")
+        finish_swap(cat, ADDRESS_TABLE)
         if "zipcode" in spark.table(cat.name(ADDRESS_TABLE)).columns:
             drop_column(cat, ADDRESS_TABLE, "zipcode", cascade=True)
         create_view(cat, "cust.test_view_customer", ADDRESS_TABLE)

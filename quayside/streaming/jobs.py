@@ -8,9 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quayside.functions import parse_id, strip_blanks
-from quayside.operators.tables import Catalog, create_table, merge_by_key, table_append
+from quayside.operators.bucketed import BucketedTable
+from quayside.operators.tables import Catalog, create_table, table_append
 from quayside.operators.versions import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -25,7 +27,7 @@ ADDRESS_SCHEMA = (
 )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: str | StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files landing anywhere below ``folder``, read with a declared schema.
 
     A file is read whole within one micro-batch.
@@ -84,21 +86,14 @@ def ingest_feed_stream(
     run_available(_start(file_stream(spark, source, FEED_SCHEMA, max_files), write, checkpoint))
 
 
-STAMPED_MERCHANT_SCHEMA = {
-    "merchant_id": "bigint",
-    "merchant_name": "string",
-    "name_arrived_at": "timestamp_ntz",
-    "name_file": "string",
-    "name_line": "int",
-}
+STAMPED_MERCHANT_SCHEMA = "merchant_id bigint, merchant_name string, name_arrived_at timestamp_ntz, name_file string, name_line int"
 
 
 def upsert_merchant_stream(
     spark: SparkSession,
     source: str,
     manifest: DataFrame,
-    catalog: Catalog,
-    target: str,
+    target: BucketedTable,
     checkpoint: str,
     max_files: int | None = None,
     after_batch: BatchHook | None = None,
@@ -108,7 +103,8 @@ def upsert_merchant_stream(
     ``target`` keeps the position (file arrival, file, line) of the line each
     name came from, so a batch only replaces a name with a later one: batch
     boundaries, arrival order and replays do not change the result. Stored
-    names without a position count as oldest.
+    names without a position count as oldest. Only buckets with changed
+    merchants are written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -123,16 +119,7 @@ def upsert_merchant_stream(
             F.col("n.file_name").alias("name_file"),
             F.col("n.line_no").alias("name_line"),
         )
-        current = spark.table(catalog.name(target))
-        cur = current.select(*[F.col(c).alias(f"c_{c}") for c in current.columns])
-        joined = newest.join(cur, newest["merchant_id"] == cur["c_merchant_id"], "left")
-        pos = F.struct("name_arrived_at", "name_file", "name_line")
-        cur_pos = F.struct("c_name_arrived_at", "c_name_file", "c_name_line")
-        new_id = F.col("c_merchant_id").isNull()
-        later = F.col("merchant_name").isNotNull() & (F.col("c_merchant_name").isNull() & F.col("c_name_file").isNull() | (pos > cur_pos))
-        stored_name_only = F.col("merchant_name").isNotNull() & F.col("c_name_file").isNull()
-        changed = joined.filter(new_id | later | stored_name_only).select(*STAMPED_MERCHANT_SCHEMA)
-        merge_by_key(catalog, target, changed, ["merchant_id"])
+        target.merge(newest, ["name_arrived_at", "name_file", "name_line"])
         if after_batch:
             after_batch(batch_id)
 
@@ -224,7 +211,7 @@ ADDRESS_CURRENT_COLUMNS = ["source_ref", "customer_id", "status", "address1", "c
 
 
 def upsert_address_stream(
-    spark: SparkSession, source: str, catalog: Catalog, target: str, checkpoint: str,
+    spark: SparkSession, source: str, target: BucketedTable, checkpoint: str,
     max_files: int | None = None, after_batch: BatchHook | None = None,
 ) -> None:
     """Keep one current row per source_ref in ``target`` from the streamed extract.
@@ -232,18 +219,12 @@ def upsert_address_stream(
     Each batch keeps its latest row per ref (latest update, then
     extraction, then file) and replaces a stored row only with a later one,
     so a version arriving after a newer one never wins and replays change
-    nothing.
+    nothing. Only buckets with changed refs are written.
     """
     order = ["updated_at", "extracted_at", "file_name"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, ["source_ref"], order, ADDRESS_CURRENT_COLUMNS[1:])
-        current = spark.table(catalog.name(target)).select(
-            "source_ref", *[F.col(c).alias(f"c_{c}") for c in order]
-        )
-        joined = newest.join(current, "source_ref", "left")
-        later = F.col("c_updated_at").isNull() | (F.struct(*order) > F.struct(*[f"c_{c}" for c in order]))
-        merge_by_key(catalog, target, joined.filter(later).select(*ADDRESS_CURRENT_COLUMNS), ["source_ref"])
+        target.merge(latest_per_key(batch, ["source_ref"], order, ADDRESS_CURRENT_COLUMNS[1:]), order)
         if after_batch:
             after_batch(batch_id)
 

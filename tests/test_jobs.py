@@ -63,14 +63,23 @@ def test_loading_customers_twice_changes_nothing(spark, odd_dir):
     customer_tables.load_customers(catalog, extract)
     again = spark.table(table).collect()
     assert {tuple(r) for r in again} == first and len(again) == len(first)
+    # Every distinct row is either loaded or kept out, and counted once however often the extract is loaded.
+    kept_out = spark.table(catalog.name("cust.customer_quarantine"))
+    reasons = {r["reason"] for r in kept_out.select("reason").distinct().collect()}
+    assert {"null_key", "superseded"} <= reasons
+    assert kept_out.select("customer_id", "updated_at", "file_name").count() == len(
+        customer_tables.customer_load(extract)[1].unionByName(customer_tables.superseded_rows(extract)).collect()
+    )
 
 
 def test_a_stopped_version_can_run_again(spark, small_dir):
     catalog = run_catalog(spark, "resume")
     params = {"customer_schema": "cust", "default_namespace": "myschema"}
     for version in customer_tables.customer_schema_versions(spark, small_dir):
-        for _ in range(2 if version.number in (102, 104) else 1):
+        for _ in range(2 if version.number in (101, 102, 104) else 1):
             version.apply(catalog, params)
+    addresses = spark.table(catalog.name("cust.address"))
+    assert addresses.count() == addresses.select("address_id").distinct().count() == addresses.agg(F.max("address_id")).first()[0]
     members = spark.table(catalog.name("myschema.test"))
     assert members.count() == members.select("address_id").distinct().count() > 0
     assert spark.table(catalog.name("myschema.test_quarantine")).count() > 0
