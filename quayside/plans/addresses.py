@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions import normalize_text, strip_blanks
 from quayside.operators.contracts import check_foreign_key, check_length
 from quayside.operators.sampling import stratified_sample
+from quayside.operators.skew import split_join
 from quayside.operators.versions import latest_per_key
 from quayside.sources.files import parquet_scan
 from quayside.sources.tables import read_table
@@ -150,7 +151,7 @@ def customer_address_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct address row with its customer's current name and status."""
     cust = current_customers(spark, data_dir).select("customer_id", "name", "status")
     addr = _addresses(spark, data_dir).distinct().select("customer_id", "source_ref", "address1", "city", "country")
-    joined = addr.join(cust, "customer_id")
+    joined = split_join(addr, cust, "customer_id")
     return joined.select("customer_id", "name", "status", "source_ref", "address1", "city", "country")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quayside.functions import width_length
 from quayside.operators.evolution import TableVersion, describe_catalog, evolve_tables
 from quayside.operators.identity import assign_identity
+from quayside.operators.skew import split_join
 from quayside.operators.tables import (
     Catalog,
     cluster_by_key,
@@ -154,7 +155,7 @@ def address_load(addr: DataFrame, customers: DataFrame) -> tuple[DataFrame, Data
     A non-null customer id must have a customer row; null passes.
     """
     parents = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    rows = addr.distinct().join(parents, "customer_id", "left")
+    rows = split_join(addr.distinct(), parents, "customer_id", "left")
     fk = F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_customer"))
     why = F.concat(_reasons(ADDRESS_WIDTHS, None), F.filter(F.array(fk), lambda x: x.isNotNull()))
     rows = rows.withColumn("_why", why).drop("_known")
