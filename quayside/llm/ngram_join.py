@@ -12,6 +12,9 @@ fragments of equal width. Equal sets are compared once.
    cannot be linked.
 3. The overlap of each pair is counted in every fragment separately; the sum
    of the partial counts decides.
+4. One set in 16 leads: links with leaders are found first. They hold most of a
+   large group of near-copies together, so that only pairs of sets which
+   are not yet connected are left for a second pass over all sets.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ FRAGMENT_BITS = 2
 PARITY_WORDS = 8
 #: Rarest n-grams of a set that tell whether a pair has met before.
 FIRST_GRAMS = 32
+#: One set in so many is a leader.
+LEADERS = 16
 #: Sets that share an n-gram are compared in blocks of this many.
 BLOCK_SETS = 2048
 
@@ -84,7 +89,7 @@ def _shared_grams(grams: DataFrame) -> DataFrame:
 def linked_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of digests whose sets overlap by ``percent`` or more.
 
-    ``sets`` has ``digest``, ``size``, ``grams`` and ``parities``, each digest once.
+    Links between sets that others connect already may be missing. ``sets`` has ``digest``, ``size``, ``grams`` and ``parities``, each digest once.
     """
     slim = sets.select("digest", "size", F.explode("grams").alias("gram"))
     ranked = slim.join(staged(_shared_grams(slim.select("gram")), "shared-grams"), "gram")
@@ -95,32 +100,46 @@ def linked_pairs(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = ordered.filter(allowed > 0).select("digest", "size", F.slice("shared", F.lit(1), allowed.cast("int")).alias("keys"))
     prefixes = prefixes.withColumn("first", F.slice(F.col("keys.gram"), 1, FIRST_GRAMS)).join(sets.select("digest", "parities"), "digest")
     rarest = staged(prefixes.select("digest", "size", "first", "parities", F.explode("keys").alias("key")), "rarest-grams")
+    fragment = F.shiftrightunsigned("gram", 64 - FRAGMENT_BITS)
+    fragments = staged(slim.groupBy("digest", fragment.alias("fragment")).agg(F.collect_list("gram").alias("grams")), "fragments")
+    leads = F.pmod(F.xxhash64("digest"), F.lit(LEADERS)) == 0
+    with_leaders = _confirmed(_possible_pairs(rarest.withColumn("mark", leads), F.col("mark_a") | F.col("mark_b"), percent), fragments, percent)
+    with_leaders = staged(with_leaders, "links-with-leaders")
+    groups = staged(component_roots(with_leaders, "a", "b").withColumnRenamed("node", "digest"), "groups")
+    marked = rarest.join(groups, "digest", "left").withColumn("mark", F.coalesce("component", "digest"))
+    return with_leaders.unionByName(_confirmed(_possible_pairs(marked, F.col("mark_a") != F.col("mark_b"), percent), fragments, percent))
+
+
+def _possible_pairs(rarest: DataFrame, wanted: Column, percent: int) -> DataFrame:
+    """Pairs of sets that share one of their rarest n-grams and may be linked, among those whose ``mark`` columns are ``wanted``."""
     # A common n-gram's sets are dealt out in blocks, each block of one side meeting all of the other.
     blocks = F.ceil(F.col("key.holders") / BLOCK_SETS).cast("int")
-    sides = rarest.select(F.col("key.gram").alias("gram"), blocks.alias("blocks"), "digest", "size", "first", "parities")
+    columns = ("digest", "size", "first", "parities", "mark")
+    sides = rarest.select(F.col("key.gram").alias("gram"), blocks.alias("blocks"), *columns)
     left = sides.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
     right = sides.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left, right = (s.select("gram", "block", *[F.col(c).alias(f"{c}_{side}") for c in ("digest", "size", "first", "parities")]) for s, side in ((left, "a"), (right, "b")))
-    sizes = F.col("size_a") + F.col("size_b")
+    left, right = (s.select("gram", "block", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for s, side in ((left, "a"), (right, "b")))
     differ = reduce(Column.__add__, [F.bit_count(F.col("parities_a")[k].bitwiseXOR(F.col("parities_b")[k])) for k in range(PARITY_WORDS)])
     possible = (
         (F.col("digest_a") < F.col("digest_b"))
+        & wanted
         & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-        & (differ * (100 + percent) <= sizes * (100 - percent))
+        & (differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
     )
     # A pair that shares several of its rarest n-grams comes from the first one.
     common = F.array_intersect("first_a", "first_b")
     once = (F.size(common) == 0) | (F.get(common, F.lit(0)) == left["gram"])
     joined = left.join(right, (left["gram"] == right["gram"]) & (left["block"] == right["block"]) & possible & once)
-    pairs = staged(joined.select("digest_a", "digest_b", "size_a", "size_b").distinct(), "possible-pairs")
+    return staged(joined.select("digest_a", "digest_b", "size_a", "size_b").distinct(), "possible-pairs")
 
-    fragment = F.shiftrightunsigned("gram", 64 - FRAGMENT_BITS)
-    fragments = staged(slim.groupBy("digest", fragment.alias("fragment")).agg(F.collect_list("gram").alias("grams")), "fragments")
+
+def _confirmed(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlaps in all fragments add up to ``percent`` or more."""
     one, other = (fragments.select(F.col("digest").alias(f"digest_{s}"), "fragment", F.col("grams").alias(f"grams_{s}")) for s in "ab")
     partial = pairs.join(one, "digest_a").join(other, ["digest_b", "fragment"])
     partial = partial.select("digest_a", "digest_b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("n"))
     overlaps = partial.groupBy("digest_a", "digest_b", "size_a", "size_b").agg(F.sum("n").alias("shared"))
-    linked = F.col("shared") * 100 >= (sizes - F.col("shared")) * percent
+    linked = F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent
     return overlaps.filter(linked).select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"))
 
 
