@@ -9,10 +9,10 @@ wins. Where the runner-up is nearly as small, the document is rejected.
 
 from __future__ import annotations
 
-import re
 from itertools import groupby
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,13 @@ PIECE_BYTES = 1000
 #: Share by which the best total must beat the second best.
 MIN_MARGIN = 0.005
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: A letter, and the letters and combining marks that follow. Signs such as the superscript two are no letters.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def _letters(text: str) -> bytes:
     """The words of a text without signs, digits and immediate repeats."""
-    return " ".join(word for word, _ in groupby(_NO_LETTERS.sub(" ", text.lower()).split())).encode()
+    return " ".join(word for word, _ in groupby(_WORD.findall(text.lower()))).encode()
 
 
 def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm.exact_search import top_inner_products
-from quayside.llm.languages import identify_language, language_dictionaries
+from quayside.llm.languages import _letters, identify_language, language_dictionaries
 from quayside.llm.licenses import known_notices, license_notices
 from quayside.llm.mixing import mix_sources, target_sizes
 from quayside.llm.near_duplicates import near_duplicates
@@ -67,10 +67,14 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark):
     one, two = (docs_of(spark, [" ".join(rng.choices(v, k=60)) for _ in range(40)], lang) for v, lang in ((aa, "aa"), (zz, "zz")))
     known = language_dictionaries(one.union(two))
     assert set(known) == {"aa", "zz"}
-    asked = docs_of(spark, [" ".join(aa[:30]), " ".join(zz[:30]).upper(), None, "", "12 !?"])
+    asked = docs_of(spark, [" ".join(aa[:30]), " ".join(zz[:30]).upper(), None, "", "12 !?", "\u00b2 \u00bd \u2460", "\u0301"])
     found = asked.select(identify_language("text", known).alias("r")).select("r.*").collect()
-    assert [r.lang_pred for r in found] == ["aa", "zz", "und", "und", "und"]
-    assert [r.accepted for r in found] == [True, True, False, False, False]
+    assert [r.lang_pred for r in found] == ["aa", "zz", *["und"] * 5]
+    assert [r.accepted for r in found] == [True, True, *[False] * 5]
+
+
+def test_combining_marks_stay_with_their_letters():
+    assert _letters("\u0939\u093f\u0928\u094d\u0926\u0940 7 hindi").decode() == "\u0939\u093f\u0928\u094d\u0926\u0940 hindi"
 
 
 def test_targets_stop_at_three_times_the_size():
