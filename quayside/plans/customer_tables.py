@@ -15,9 +15,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quayside.functions import width_length
 from quayside.operators.evolution import TableVersion, describe_catalog, evolve_tables
+from quayside.operators.grid_layout import cluster_by_either
 from quayside.operators.identity import assign_identity
 from quayside.operators.skew import split_join
 from quayside.operators.tables import (
@@ -308,6 +310,15 @@ def cluster_addresses_by_customer(spark: SparkSession, data_dir: str, customer_i
     return found.select("source_ref", "address1", "city", "extracted_at")
 
 
+def cluster_addresses_two_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite addresses as 64 files for lookups by customer or by time of change; return which file holds each row."""
+    folder = f"{new_run_folder(spark, 'address-grid')}/address"
+    rows = read_table(spark, data_dir, "cust_address")
+    cluster_by_either(rows, folder, "customer_id", "updated_at")
+    written = StructType([*rows.schema.fields, StructField("file_no", IntegerType())])
+    return spark.read.schema(written).parquet(folder).select("source_ref", "customer_id", "updated_at", "file_no")
+
+
 def customer_schema_versions(spark: SparkSession, data_dir: str) -> list[TableVersion]:
     """The numbered versions of the customer product's tables and views."""
     cust = read_table(spark, data_dir, "cust_customer")

@@ -94,12 +94,17 @@ def latest_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity intervals of customer versions (slowly changing dimension, type 2)."""
+    """Validity intervals of customer versions (slowly changing dimension, type 2).
+
+    Of several rows with one ``updated_at``, the last in version order holds
+    from that moment on; the others were never in force and are left out.
+    """
+    values = ["status", "name", "title", "phone"]
     return version_intervals(
-        _keyed_versions(spark, data_dir),
+        latest_per_key(_keyed_versions(spark, data_dir), ["customer_id", "updated_at"], VERSION_ORDER[1:], values),
         keys=["customer_id"],
-        order=VERSION_ORDER,
-        compare=["status", "name", "title", "phone"],
+        order=["updated_at"],
+        compare=values,
         start="updated_at",
     )
 
