@@ -235,6 +235,16 @@ def drop_column(catalog: Catalog, table: str, column: str, cascade: bool = False
     return deps
 
 
+def rows_between(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Rows of ``table`` from the least to the greatest value of ``column`` in ``batch``.
+
+    The scan skips files outside that range. What a batch may repeat is found this
+    way without reading all that earlier batches wrote.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return table.filter(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 def cluster_by_key(df: DataFrame, path: str, keys: Sequence[str | Column], partitions: int | None = None) -> None:
     """Write ``df`` to Parquet laid out by ``keys``.
 

@@ -1,9 +1,7 @@
-"""Session views and stored catalog views.
+"""Session views.
 
-Session views name a lazy plan so later SQL steps can refer to it; nothing is
-materialized. Stored views live in the catalog and outlive the session when
-the catalog has a metastore. A stored ``SELECT *`` view fixes its column list
-when it is created, as SQL databases do.
+A session view names a lazy plan so that later SQL steps can refer to it;
+nothing is materialized. Stored views are in ``operators.tables``.
 """
 
 from __future__ import annotations
@@ -51,20 +49,3 @@ def sql_view(
 def view_row_count(spark: SparkSession, name: str) -> int:
     """Exact row count of a view or table, nulls and repeated rows included."""
     return spark.table(name).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-
-
-def catalog_view(spark: SparkSession, view: str, table: str, columns: list[str] | None = None) -> None:
-    """Create stored view ``view`` over ``table``.
-
-    Without ``columns`` the view shows every column the table has now; the
-    list is fixed at creation, so columns added later do not appear.
-    """
-    cols = columns if columns is not None else spark.table(table).columns
-    select = ", ".join(f"`{c}`" for c in cols)
-    spark.sql(f"CREATE VIEW {view} AS SELECT {select} FROM {table}")
-
-
-def replace_view(spark: SparkSession, view: str, statement: str) -> None:
-    """Drop stored view ``view`` if present and define it again as ``statement``."""
-    spark.sql(f"DROP VIEW IF EXISTS {view}")
-    spark.sql(f"CREATE VIEW {view} AS {statement}")

@@ -209,7 +209,7 @@ def approx_address_length_quantiles(spark: SparkSession, data_dir: str, accuracy
 def sample_addresses_by_country(spark: SparkSession, data_dir: str, per_country: int = 100, seed: int = 17) -> DataFrame:
     """Up to ``per_country`` random distinct address rows from each normalized country."""
     df = _addresses(spark, data_dir)
-    sample = stratified_sample(df, normalize_text("country"), per_country, seed)
+    sample = stratified_sample(df, normalize_text("country"), per_country, seed, source="country")
     return sample.select(F.col("_stratum").alias("country"), "source_ref", "updated_at", "extracted_at")
 
 

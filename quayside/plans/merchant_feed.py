@@ -132,7 +132,9 @@ def merchant_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name intervals per merchant: one per run of lines carrying the same name.
 
     Lines are ordered by their file's arrival, then file name and line
-    number; lines of files missing from the manifest are left out.
+    number; lines of files missing from the manifest are left out. Names that
+    follow each other within one file all start at its arrival, so a name that returns
+    in the same file has two rows with one start.
     """
     lines = valid_lines(feed_lines(spark, data_dir)).filter(F.col("RetailerName").isNotNull())
     lines = lines.withColumn("name_norm", normalize_text("RetailerName")).filter(F.col("name_norm") != "")

@@ -2,9 +2,8 @@
 
 CSV drops are read with a header row. Without a schema, types are inferred,
 which costs an extra pass over the files; pass ``schema`` to read in one pass.
-Fields holding commas, quotes or line breaks are quoted, so files are read
-with ``multiLine`` and ``"`` as escape, and written the same way, which is
-lossless for any text. Headers are checked against the schema
+Fields holding commas, quotes or line breaks are quoted, with ``"`` as escape,
+on writing and reading, which is lossless for any text. Headers are checked against the schema
 (``enforceSchema`` off), so files with reordered columns fail instead of
 being merged by position.
 """
@@ -21,7 +20,6 @@ log = logging.getLogger(__name__)
 
 CSV_READ_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "mode": "PERMISSIVE",
@@ -41,7 +39,7 @@ CSV_WRITE_OPTIONS = {
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, recursive: bool = True
+    spark: SparkSession, path: str, schema: StructType | str | None = None, recursive: bool = True, line_breaks: bool = True
 ) -> DataFrame:
     """Read a CSV file or directory with a header row.
 
@@ -50,8 +48,12 @@ def csv_scan(
     the files). Short rows are padded with null, empty fields read as null.
     With ``recursive`` every file below ``path`` is read and folder names are
     not taken as partition columns, as drops land in dated subfolders.
+
+    Quoted fields may hold line breaks, for which each file is read by one
+    task. Where the sender rules them out, turn ``line_breaks`` off: large files
+    are then split between tasks.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks, recursiveFileLookup=recursive)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:

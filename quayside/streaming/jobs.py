@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions import parse_id, strip_blanks
 from quayside.operators.bucketed import BucketedTable
-from quayside.operators.tables import Catalog, create_table, table_append
+from quayside.operators.tables import Catalog, create_table, rows_between, table_append
 from quayside.operators.versions import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def ingest_feed_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.dropDuplicates(["file_name", "line_no"])
-        present = spark.table(catalog.name(sink)).select("file_name", "line_no")
+        present = rows_between(spark.table(catalog.name(sink)), batch, "file_name").select("file_name", "line_no")
         table_append(catalog, sink, lines.join(present, ["file_name", "line_no"], "left_anti"))
         if after_batch:
             after_batch(batch_id)
