@@ -10,10 +10,10 @@ from quayside.operators.bucketed import BucketedTable
 LAST_SEEN_SCHEMA = "key bigint, last_day date, days array<date>"
 
 
-def last_seen_table(spark: SparkSession, root: str) -> BucketedTable:
+def last_seen_table(spark: SparkSession, root: str, buckets: int = 16) -> BucketedTable:
     """The table of each key's last day, which ``count_new_days`` keeps; empty unless it exists."""
     schema = spark.createDataFrame([], LAST_SEEN_SCHEMA).schema
-    return BucketedTable(spark, root, schema, ("key",)).create()
+    return BucketedTable(spark, root, schema, ("key",), buckets).create()
 
 
 def count_new_days(seen: BucketedTable, arrivals: DataFrame, window_days: int) -> DataFrame:

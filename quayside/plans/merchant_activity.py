@@ -21,9 +21,9 @@ FILE_DAYS = 90
 def active_merchants_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the files, lines and merchants of the feed files that arrived in the last 90 days.
 
-    The feed is read once. Its arrivals are then counted quarter by quarter, as
-    a job would that runs after each; every run adds to the figures of those
-    before and leaves theirs as they are.
+    The feed is read once. Its arrivals are then counted year by year, as a job
+    would that runs after each; every run adds to the figures of those before
+    and reads none of their input again.
     """
     arrived = read_table(spark, data_dir, "feed_files").select("file_name", F.to_date("arrived_at").alias("day"))
     lines = feed_lines(spark, data_dir).select("file_name", parse_id("RetailerID").alias("key"))
@@ -34,9 +34,9 @@ def active_merchants_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     expired = files.select(F.date_add("day", FILE_DAYS).alias("day"), -F.col("files"), -F.col("lines"), F.lit(0))
     steps = [files.withColumn("merchants", F.lit(0)).union(expired)]
     seen = last_seen_table(spark, f"{new_run_folder(spark, 'active-merchants')}/last-seen")
-    quarters = files.select(F.to_date(F.date_trunc("quarter", "day")).alias("start")).distinct().collect()
-    for start in sorted(r["start"] for r in quarters):
-        new = per_file.filter(F.col("key").isNotNull() & (F.col("day") >= F.lit(start)) & (F.col("day") < F.add_months(F.lit(start), 3)))
+    years = files.select(F.trunc("day", "year").alias("start")).distinct().collect()
+    for start in sorted(r["start"] for r in years):
+        new = per_file.filter(F.col("key").isNotNull() & (F.col("day") >= F.lit(start)) & (F.col("day") < F.add_months(F.lit(start), 12)))
         changes = count_new_days(seen, new.select("key", "day"), FILE_DAYS)
         steps.append(changes.select("day", F.lit(0).alias("files"), F.lit(0).alias("lines"), F.col("active").alias("merchants")))
 
