@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions import digits_only, strip_blanks
 from quayside.operators.contracts import check_length
 from quayside.operators.graph import linked_components
+from quayside.operators.known_history import history_as_known
 from quayside.operators.versions import latest_per_key, transitions, version_intervals
 from quayside.sources.tables import read_table
 
@@ -109,6 +110,25 @@ def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_history_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer versions as the published history held them at any time, for audits.
+
+    A row becomes known when its file arrives. Versions that arrive late
+    split, join or replace the intervals published before them, which stay on
+    record with the period in which they were believed. Rows of files that
+    the manifest does not list are left out.
+    """
+    arrivals = read_table(spark, data_dir, "feed_files").groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    return history_as_known(
+        _customers(spark, data_dir).join(arrivals, "file_name"),
+        key="customer_id",
+        moment="updated_at",
+        known_at="arrived_at",
+        order=["file_name"],
+        compare=["status", "name", "title", "phone"],
+    )
+
+
 # Reference SQL (DuckDB dialect) stating the results of the reports above.
 DISTINCT_CUSTOMER_IDS_SQL = "SELECT DISTINCT customer_id FROM cust_customer"
 
