@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.workspace import staged
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,6 +61,30 @@ def latest_with_conflicts(
     )
 
 
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows written with the range of ``order`` that they fall in, ``_range``.
+
+    Ranges hold about equally many rows, so a key at the head of ``order``
+    that has a large share of them spans several ranges.
+    """
+    return staged(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ordered-rows")
+
+
+def with_neighbour(ranged: DataFrame, order: Sequence[str], value: Column, following: bool, name: str) -> DataFrame:
+    """Add ``value`` of the row before, or after, in the ``order`` of the whole table (nulls lowest).
+
+    ``value`` is never null itself; the new column is null where there is no such row. Each task orders one range. The rows at the ends of ranges, one for each,
+    come from a table that is as small as the number of ranges.
+    """
+    row = F.struct(*order, value.alias("_value"))
+    edges = ranged.groupBy("_range").agg((F.min(row) if following else F.max(row)).alias("_edge"))
+    across, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(*order)
+    step = F.lead if following else F.lag
+    edges = edges.select("_range", step("_edge._value").over(across).alias("_beyond"))
+    inside = ranged.withColumn(name, step(value).over(within))
+    return inside.join(F.broadcast(edges), "_range").withColumn(name, F.coalesce(name, "_beyond")).drop("_beyond")
+
+
 def version_intervals(
     df: DataFrame,
     keys: Sequence[str],
@@ -79,21 +104,15 @@ def version_intervals(
     taken from that first row too. Each version ends where the next begins;
     the last stays open (``valid_to`` null) and is the current one.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    state = F.struct(*[F.col(c) for c in compare])
-    marked = df.withColumn("_state", state).withColumn("_prev", F.lag("_state").over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
-    )
-    starts = marked.filter(F.col("_first") | ~F.col("_state").eqNullSafe(F.col("_prev")))
-    starts = starts.select(*keys, *compare, *carry, F.col(start).alias("_start"), *order)
-    out = starts.withColumn(valid_to, F.lead("_start").over(w)).withColumn(
-        "_last", F.lead(F.lit(1)).over(w).isNull()
-    ).withColumn(valid_from, F.col("_start"))
-    cols = [*keys, *compare, *carry, valid_from, valid_to]
-    if is_current:
-        out = out.withColumn(is_current, F.col("_last"))
-        cols.append(is_current)
-    return out.select(*cols)
+    whole_order = [*keys, *order]
+    used = dict.fromkeys([*whole_order, *compare, *carry, start])
+    state, key = F.struct(*dict.fromkeys([*keys, *compare])), F.struct(*keys)
+    rows = with_neighbour(in_ranges(df.select(*used), whole_order), whole_order, state, False, "_before")
+    starts = staged(rows.filter(~state.eqNullSafe(F.col("_before"))).drop("_before"), "version-starts")
+    out = with_neighbour(starts, whole_order, F.struct(key.alias("key"), F.col(start).alias("start")), True, "_next")
+    ends = key.eqNullSafe(F.col("_next.key"))
+    cols = [*keys, *compare, *carry, F.col(start).alias(valid_from), F.when(ends, F.col("_next.start")).alias(valid_to)]
+    return out.select(*cols, *([(~ends).alias(is_current)] if is_current else []))
 
 
 def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -103,12 +122,12 @@ def transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     differs from any value. Output: ``from_<value>``, ``to_<value>``,
     ``transitions``.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    pairs = df.select(
-        F.lag(value).over(w).alias("_from"),
-        F.col(value).alias("_to"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
-    ).filter(F.col("_has_prev") & ~F.col("_from").eqNullSafe(F.col("_to")))
+    whole_order = [*keys, *order]
+    seen = F.struct(F.struct(*keys).alias("key"), F.col(value).alias("value"))
+    rows = in_ranges(df.select(*dict.fromkeys([*whole_order, value])), whole_order)
+    pairs = with_neighbour(rows, whole_order, seen, False, "_before").filter(
+        F.struct(*keys).eqNullSafe(F.col("_before.key")) & ~F.col(value).eqNullSafe(F.col("_before.value"))
+    )
     return pairs.groupBy(
-        F.col("_from").alias(f"from_{value}"), F.col("_to").alias(f"to_{value}")
+        F.col("_before.value").alias(f"from_{value}"), F.col(value).alias(f"to_{value}")
     ).agg(F.count(F.lit(1)).alias("transitions"))
