@@ -11,10 +11,13 @@ being merged by position.
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from quayside.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +58,33 @@ def csv_scan(
     """
     reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=line_breaks, recursiveFileLookup=recursive)
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+        return reader.schema(schema).option("enforceSchema", "false").csv(path)
+    if not line_breaks:
+        return reader.option("inferSchema", "true").csv(path)
+    return _scan_with_types(spark, path, recursive)
+
+
+def _scan_with_types(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    """Read CSV files whose fields may hold line breaks, with types inferred.
+
+    Spark's own inference opens such files one after the other, which takes
+    minutes for thousands of small ones. Here all values are scanned as text
+    and written to few files without line breaks, from which types are inferred.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=True, recursiveFileLookup=recursive)
+    lines = spark.read.options(multiLine=True, recursiveFileLookup=recursive).schema("line string").csv(path)
+    first = lines.select("_metadata.file_path").first()
+    if first is None:
+        return reader.option("inferSchema", "true").csv(path)
+    names = spark.read.options(**CSV_READ_OPTIONS, multiLine=True).csv(unquote(first[0])).columns
+    texts = reader.schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
+    one_line = [F.regexp_replace(F.col("`" + n.replace("`", "``") + "`"), "[\r\n]", " ").alias(f"c{i}") for i, n in enumerate(names)]
+    folder = new_run_folder(spark, "csv-values")
+    write_csv(texts.select(*one_line).coalesce(spark.sparkContext.defaultParallelism), folder)
+    found = spark.read.options(**CSV_READ_OPTIONS, inferSchema=True).csv(folder).schema
+    if all(isinstance(f.dataType, StringType) for f in found):
+        return texts
+    return reader.schema(StructType([StructField(n, f.dataType) for n, f in zip(names, found, strict=True)])).csv(path)
 
 
 def parquet_scan(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
