@@ -61,3 +61,14 @@ def test_address_changes_equal_a_plain_replay(spark, odd_dir):
     found = publish_address_changes(spark, odd_dir).collect()
     assert len(found) == len(expected)
     assert {(r.source_ref, r.batch_month): tuple(r)[2:] for r in found} == expected
+
+
+def test_a_merge_adds_only_changed_rows(spark):
+    root = new_run_folder(spark, "bucketed")
+    table = BucketedTable(spark, root, StructType.fromDDL(SCHEMA), ("k",), 2).create()
+    for rows in ([(k, "a", 5) for k in range(60)], [(7, "b", 6), (8, "late", 4)], [(7, "c", 7)]):
+        table.merge(spark.createDataFrame(rows, SCHEMA), ["at"])
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    assert files.parquet(f"{root}/rows*").count() == 62
+    again = BucketedTable(spark.newSession(), root, table.schema, ("k",), 2).create()
+    assert {tuple(r) for r in again.read().filter("k < 9 AND k > 6").collect()} == {(7, "c", 7), (8, "a", 5)}
