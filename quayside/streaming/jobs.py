@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,28 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
+#: Tasks that keep a stream's state. Each has files to write in every batch, however little it holds.
+STATE_TASKS = 16
+#: Keeps state on disk, so that it may outgrow the memory of executors.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_settings(spark: SparkSession, tasks: int = STATE_TASKS) -> Iterator[None]:
+    """Streams started within keep their state in ``tasks`` tasks and on disk; one that continues keeps to its first settings."""
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def start_batches(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Start to pass what is available in ``stream`` to ``batch``, one micro-batch after the other."""
     return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(batch)
@@ -83,7 +105,7 @@ def ingest_feed_stream(
         if after_batch:
             after_batch(batch_id)
 
-    run_available(_start(file_stream(spark, source, FEED_SCHEMA, max_files), write, checkpoint))
+    run_available(start_batches(file_stream(spark, source, FEED_SCHEMA, max_files), write, checkpoint))
 
 
 STAMPED_MERCHANT_SCHEMA = "merchant_id bigint, merchant_name string, name_arrived_at timestamp_ntz, name_file string, name_line int"
@@ -123,7 +145,7 @@ def upsert_merchant_stream(
         if after_batch:
             after_batch(batch_id)
 
-    run_available(_start(file_stream(spark, source, FEED_SCHEMA, max_files), write, checkpoint))
+    run_available(start_batches(file_stream(spark, source, FEED_SCHEMA, max_files), write, checkpoint))
 
 
 def count_lines_per_product(
@@ -147,7 +169,9 @@ def count_lines_per_product(
         rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "product", "lines")
         table_append(catalog, target, rows.join(present, ["batch_id", "product"], "left_anti"))
 
-    run_available(_start(counts, write, checkpoint, mode="update"))
+    with state_settings(spark):
+        query = start_batches(counts, write, checkpoint, mode="update")
+    run_available(query)
     return latest_per_key(spark.table(catalog.name(target)), ["product"], ["batch_id"], ["lines"])
 
 
@@ -171,7 +195,9 @@ def hourly_extraction_counts(
         rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "window_start", "source_ref", "rows")
         table_append(catalog, target, rows.join(present, ["batch_id", "window_start", "source_ref"], "left_anti"))
 
-    run_available(_start(counts, write, checkpoint, mode="update"))
+    with state_settings(spark):
+        query = start_batches(counts, write, checkpoint, mode="update")
+    run_available(query)
     current = latest_per_key(spark.table(catalog.name(target)), ["window_start", "source_ref"], ["batch_id"], ["rows"])
     return current.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("refs")
@@ -203,7 +229,9 @@ def hourly_change_counts_with_watermark(
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         table_append(catalog, target, rows.join(present, ["batch_id", "window_start"], "left_anti"))
 
-    run_available(_start(counts, write, checkpoint, mode="update"))
+    with state_settings(spark):
+        query = start_batches(counts, write, checkpoint, mode="update")
+    run_available(query)
     return latest_per_key(spark.table(catalog.name(target)), ["window_start"], ["batch_id"], ["window_end", "rows"])
 
 
@@ -228,4 +256,4 @@ def upsert_address_stream(
         if after_batch:
             after_batch(batch_id)
 
-    run_available(_start(file_stream(spark, source, ADDRESS_SCHEMA, max_files), write, checkpoint))
+    run_available(start_batches(file_stream(spark, source, ADDRESS_SCHEMA, max_files), write, checkpoint))

@@ -1,5 +1,7 @@
 """Rows that wait for their parent, over restarts and in any order of arrival."""
 
+import os
+
 import pytest
 
 from quayside.streaming.jobs import file_stream
@@ -29,3 +31,5 @@ def test_rows_are_released_once_in_either_order(spark, first):
     spark.createDataFrame(CHILDREN, CHILD).write.parquet(f"{root}/children/again")
     release_when_known(*streams, "owner", sink, f"{root}/checkpoint")
     assert sorted((tuple(r) for r in spark.read.schema(CHILD).parquet(sink).collect()), key=str) == sorted(RELEASED, key=str)
+    # Waiting rows lie in tables, not in the memory of the stream's tasks.
+    assert not os.path.exists(f"{root}/checkpoint/state")
