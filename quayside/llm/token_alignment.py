@@ -5,8 +5,8 @@ another. All work inside a task is done on whole Arrow columns:
 
 1. Texts become two lists of token ids, which are written once.
 2. Flattened, each list's byte lengths add up to the places where its tokens
-   end. An outer join of both sides on those places has one row for each pair
-   of tokens that share bytes, and complete rows where both sides end.
+   end. Each place where a token of either side ends stands for one pair of tokens
+   that share bytes, and for the end of a group where both sides end.
 3. Tasks count their pairs of ids with a grouped table; Spark adds the counts up.
 4. Every text is aligned again and its links look their pair's count up.
 """
@@ -128,15 +128,15 @@ def align(a_ids: pa.ListArray, b_ids: pa.ListArray, length_a: np.ndarray, length
     flat = [pc.list_flatten(ids).to_numpy() for ids in (a_ids, b_ids)]
     parents = [pc.list_parent_indices(ids).to_numpy() for ids in (a_ids, b_ids)]
     # Both sides spell the same bytes text by text, so places in the slice name a text and a place in it.
-    sides = [
-        pa.table({"end": np.cumsum(lengths[ids]), name: np.arange(len(ids))})
-        for name, ids, lengths in zip("ab", flat, (length_a, length_b), strict=True)
-    ]
-    joined = sides[0].join(sides[1], "end", join_type="full outer", use_threads=False).sort_by("end").combine_chunks()
-    both = pc.and_(joined["a"].is_valid(), joined["b"].is_valid())
-    groups = joined.filter(both)
-    links = [pc.fill_null_backward(joined[name]).to_numpy() for name in "ab"]
-    return Alignment(*flat, *parents, *links, groups["a"].to_numpy(), groups["b"].to_numpy())
+    ends = [np.cumsum(lengths[ids]) for ids, lengths in zip(flat, (length_a, length_b), strict=True)]
+    marks = np.zeros((2, 1 + max((int(e[-1]) for e in ends if len(e)), default=0)), bool)
+    for mark, end in zip(marks, ends, strict=True):
+        mark[end] = True
+    # Up to each place where a token ends, the tokens that ended before it tell which one covers it.
+    ending = marks[:, np.flatnonzero(marks[0] | marks[1])]
+    link_a, link_b = (np.cumsum(e) - e for e in ending)
+    both = ending[0] & ending[1]
+    return Alignment(*flat, *parents, link_a, link_b, link_a[both], link_b[both])
 
 
 def _pair_counts(length_a: np.ndarray, length_b: np.ndarray):
