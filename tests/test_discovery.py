@@ -78,3 +78,20 @@ def test_split_joins_equal_plain_joins_and_spread_a_hot_key(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sizes[-1] <= 2 * sizes[len(sizes) // 2]
+
+
+def test_references_are_found_in_as_many_tasks_as_the_values_need(spark, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    staged = discovery.staged
+
+    def watched(rows, label):
+        seen.append(int(spark.conf.get(setting)))
+        return staged(rows, label)
+
+    monkeypatch.setattr(discovery, "staged", watched)
+    monkeypatch.setattr(discovery, "CELLS_PER_TASK", 10)
+    before = spark.conf.get(setting)
+    tables = {"child": spark.range(100).selectExpr("id % 50 AS parent_id"), "parent": spark.range(50)}
+    found = discovery.find_foreign_keys(tables).filter("child_table = 'child'").collect()
+    assert [tuple(r) for r in found] == [("child", "parent_id", "parent", "id", 100, 0, 50)]
+    assert seen == [15] and spark.conf.get(setting) == before
