@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.workspace import session_settings
+
 MANIFEST_SCHEMA = "version long, bucket int, folder string"
 
 
@@ -73,24 +75,30 @@ class BucketedTable:
         return self._versions()[0].groupBy("key").agg(F.max_by("new", "version").alias("new")).select("new.*")
 
     def merge(self, updates: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Let each key keep the greater of its stored and its given row by the columns ``order`` (nulls lowest).
+        """Let each key keep the greatest of its stored and its given rows by the columns ``order`` (nulls lowest).
 
-        ``updates`` has one row per key and at least the table's columns.
-        Returns what changed, one row per key: ``old`` (null for a new key) and
+        ``updates`` has at least the table's columns. Of a key's rows that tie
+        in ``order`` the one with the greatest other values counts. Returns
+        what changed, one row per key: ``old`` (null for a new key) and
         ``new``. Merging the same rows again changes nothing.
         """
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        names = self.schema.fieldNames()
+        ranked = [*order, *[c for c in names if c not in order and c not in self.keys]]
         # Structs of keys are equal where both hold a null, unlike the keys themselves.
-        given = updates.select(*typed).select(F.struct(*self.keys).alias("key"), F.struct(*self.schema.fieldNames()).alias("new"))
+        given = updates.select(*typed).groupBy(F.struct(*self.keys).alias("key")).agg(F.max(F.struct(*ranked)).alias("row"))
+        given = given.select("key", F.struct(*[F.col(f"key.{c}" if c in self.keys else f"row.{c}").alias(c) for c in names]).alias("new"))
         stored, version = self._versions()
         stored = stored.select("key", F.col("new").alias("old"), "version")
         # The given rows are the fewer: they are held in memory while the stored ones pass.
-        met = given.repartition(self.buckets, "key").hint("shuffle_hash").join(stored, "key", "left")
+        met = given.hint("shuffle_hash").join(stored, "key", "left")
         latest = met.groupBy("key").agg(F.max_by("old", "version").alias("old"), F.first("new").alias("new"))
         greater = F.struct(*[f"new.{c}" for c in order]) > F.struct(*[f"old.{c}" for c in order])
         folder = uuid.uuid4().hex
         changed = latest.filter(F.col("old").isNull() | greater)
-        changed.select("key", "old", "new", F.lit(version + 1).cast("long"), F.lit(folder)).write.insertInto(self.name)
+        # With a task for each bucket, the given rows are shuffled once: to find the greatest of a key, and to meet the stored ones.
+        with session_settings(updates.sparkSession, {"spark.sql.shuffle.partitions": str(self.buckets)}):
+            changed.select("key", "old", "new", F.lit(version + 1).cast("long"), F.lit(folder)).write.insertInto(self.name)
 
         changes = self.spark.table(self.name).filter(F.col("folder") == folder)
         bucket = F.pmod(F.hash("key"), F.lit(self.buckets)).alias("bucket")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.bucketed import BucketedTable
-from quayside.operators.versions import latest_per_key
 from quayside.sources.tables import read_table
 from quayside.workspace import new_run_folder
 
@@ -24,7 +23,7 @@ def merge_address_batch(table: BucketedTable, batch: DataFrame) -> DataFrame:
     ``source_ref``, ``change`` (insert or update), ``changed_columns`` and the
     new content.
     """
-    merged = table.merge(latest_per_key(batch, ["source_ref"], RECENCY, RECENCY), RECENCY)
+    merged = table.merge(batch, RECENCY)
     differs = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in CONTENT]
     inserted = F.col("old").isNull()
     changed = F.when(inserted, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
