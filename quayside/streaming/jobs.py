@@ -122,15 +122,10 @@ def upsert_merchant_stream(
         lines = batch.withColumn("merchant_id", parse_id("RetailerID")).filter(F.col("merchant_id").isNotNull())
         lines = lines.join(manifest.select("file_name", "arrived_at"), "file_name", "left")
         name = strip_blanks("RetailerName")
-        named = F.when((name != "") & (F.length(name) <= 256), F.struct("arrived_at", "file_name", "line_no", name.alias("name")))
-        newest = lines.groupBy("merchant_id").agg(F.max(named).alias("n")).select(
-            "merchant_id",
-            F.col("n.name").alias("merchant_name"),
-            F.col("n.arrived_at").alias("name_arrived_at"),
-            F.col("n.file_name").alias("name_file"),
-            F.col("n.line_no").alias("name_line"),
-        )
-        target.merge(newest, ["name_arrived_at", "name_file", "name_line"])
+        usable = (name != "") & (F.length(name) <= 256)
+        stamped = {"merchant_name": name, "name_arrived_at": F.col("arrived_at"), "name_file": F.col("file_name"), "name_line": F.col("line_no")}
+        names = lines.select("merchant_id", *[F.when(usable, value).alias(c) for c, value in stamped.items()])
+        target.merge(names, ["name_arrived_at", "name_file", "name_line"])
         if after_batch:
             after_batch(batch_id)
 

@@ -1,11 +1,14 @@
 """Merges into bucketed tables, and the change feed made from them."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from quayside.operators.bucketed import BucketedTable
 from quayside.plans.address_changes import CONTENT, RECENCY, publish_address_changes
+from quayside.streaming.jobs import FEED_SCHEMA, STAMPED_MERCHANT_SCHEMA, upsert_merchant_stream
 from quayside.workspace import new_run_folder
 
 SCHEMA = "k long, v string, at int"
@@ -89,3 +92,21 @@ def test_a_merge_shuffles_given_rows_once(spark, monkeypatch):
     table.merge(spark.createDataFrame(rows, SCHEMA), ["at"])
     assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
     assert {tuple(r) for r in table.read().collect()} == {(1, "c", 7), (2, "a", 5), (3, "e", None)}
+
+
+def test_streamed_merchant_names_are_shuffled_once(spark, monkeypatch):
+    root, plans, write = new_run_folder(spark, "merchant-names"), [], DataFrameWriter.insertInto
+    lines = [("1", " late ", "a", 2), ("1", "A", "b", 1), ("1", " ", "b", 2), ("2", None, "a", 1), ("x", "B", "a", 3)]
+    spark.createDataFrame(lines, FEED_SCHEMA).write.parquet(f"{root}/drops")
+    spark.createDataFrame([("b", datetime(2025, 1, 1))], "file_name string, arrived_at timestamp_ntz").write.parquet(f"{root}/manifest")
+    manifest = spark.read.parquet(f"{root}/manifest")
+    table = BucketedTable(spark, f"{root}/merchants", StructType.fromDDL(STAMPED_MERCHANT_SCHEMA), ("merchant_id",), 4).create()
+
+    def noting(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting)
+    upsert_merchant_stream(spark, f"{root}/drops", manifest, table, f"{root}/checkpoint")
+    assert plans and all(plan.count("Exchange hashpartitioning") == 1 for plan in plans)
+    assert {tuple(r)[:2] for r in table.read().collect()} == {(1, "A"), (2, None)}
