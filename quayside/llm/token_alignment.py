@@ -3,7 +3,8 @@
 Used to carry per-token data (losses, labels, embeddings) from one tokenizer to
 another. All work inside a task is done on whole Arrow columns:
 
-1. Texts become two lists of token ids, which are written once.
+1. Texts become two lists of token ids, which are written once, packed into bytes:
+   a worker gets thousands of texts at a time, and all their tokens lie in memory.
 2. Flattened, each list's byte lengths add up to the places where its tokens
    end. Each place where a token of either side ends stands for one pair of tokens
    that share bytes, and for the end of a group where both sides end.
@@ -82,6 +83,22 @@ def _slices(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(ends, ends[1:], strict=False) if b > a]
 
 
+def _packed(tokens: pa.ListArray, kind: np.dtype) -> pa.Array:
+    """Each list's ids side by side as bytes, as many for an id as ``kind`` has."""
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(tokens).to_numpy())]) * kind.itemsize
+    ids = tokens.flatten().to_numpy().astype(kind)
+    return pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+
+
+def _unpacked(packed: pa.Array, kind: np.dtype) -> pa.ListArray:
+    """The lists of ids that ``_packed`` turned into bytes."""
+    packed = packed.cast(pa.binary())
+    _, places, content = packed.buffers()
+    ends = np.frombuffer(places, np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    ids = np.frombuffer(content or b"", np.uint8)[ends[0] : ends[-1]].view(kind)
+    return pa.ListArray.from_arrays(pa.array((ends - ends[0]) // kind.itemsize), pa.array(ids.astype(np.int32)))
+
+
 def _joined(tokens: pa.ListArray, spelled: pa.Array) -> list[bytes]:
     """The bytes that each list's tokens spell together."""
     # Spelled out in order, the tokens lie side by side in one buffer.
@@ -91,7 +108,7 @@ def _joined(tokens: pa.ListArray, spelled: pa.Array) -> list[bytes]:
     return [everything[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def _tokenized(pair: TokenizerPair):
+def _tokenized(pair: TokenizerPair, kind: np.dtype):
     token_list = pa.list_(pa.int32())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +120,8 @@ def _tokenized(pair: TokenizerPair):
                 a, b = pa.array(encode_a(texts), token_list), pa.array(encode_b(texts), token_list)
                 wanted = [(" " + t).encode() if t else None for t in texts]
                 whole = pa.array([w == x == y for w, x, y in zip(wanted, _joined(a, spelled_a), _joined(b, spelled_b), strict=True)])
-                kept = [pc.if_else(whole, ids, pa.scalar([], token_list)) for ids in (a, b)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *kept], ["id", "a_ids", "b_ids"])
+                kept = [_packed(pc.if_else(whole, ids, pa.scalar([], token_list)), kind) for ids in (a, b)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *kept], ["id", "a_packed", "b_packed"])
 
     return run
 
@@ -139,16 +156,16 @@ def align(a_ids: pa.ListArray, b_ids: pa.ListArray, length_a: np.ndarray, length
     return Alignment(*flat, *parents, link_a, link_b, link_a[both], link_b[both])
 
 
-def _pair_counts(length_a: np.ndarray, length_b: np.ndarray):
+def _pair_counts(length_a: np.ndarray, length_b: np.ndarray, kind: np.dtype):
     def counted(tables: list[pa.Table]) -> pa.Table:
         return pa.concat_tables(tables).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["a", "b", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
-            for start, count in _slices(pc.list_value_length(batch.column(0)).to_numpy() + 1, SLICE_TOKENS):
+            for start, count in _slices(pc.binary_length(batch.column(0)).to_numpy() // kind.itemsize + 1, SLICE_TOKENS):
                 part = batch.slice(start, count)
-                found = align(part.column(0), part.column(1), length_a, length_b)
+                found = align(_unpacked(part.column(0), kind), _unpacked(part.column(1), kind), length_a, length_b)
                 links = {"a": found.a[found.link_a], "b": found.b[found.link_b], "n": np.ones(len(found.link_a), np.int64)}
                 held = [*held, counted([pa.table(links)])]
                 if sum(map(len, held)) > PAIRS_AT_ONCE:
@@ -179,16 +196,16 @@ def _written_groups(found: Alignment, n_texts: int, numerals: pa.Array, width: i
     return [written[a:b].decode() for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def _described(length_a: np.ndarray, length_b: np.ndarray, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray, last: bool):
-    """Add the counts of some pairs of ids to each text; in the last pass, describe its groups too."""
+def _described(length_a: np.ndarray, length_b: np.ndarray, kind: np.dtype, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray, last: bool):
+    """Add the counts of some pairs of ids to each text; in the last pass, unpack its tokens and describe its groups too."""
     width = max(len(length_a), len(length_b))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numerals = pa.array([f"{i}{sign}" for sign in (",", "|", ";", "") for i in range(width)]) if last else None
         for batch in batches:
-            for start, count in _slices(pc.list_value_length(batch["a_ids"]).to_numpy() + 1, SLICE_TOKENS):
+            for start, count in _slices(pc.binary_length(batch["a_packed"]).to_numpy() // kind.itemsize + 1, SLICE_TOKENS):
                 part = batch.slice(start, count)
-                a_ids, b_ids = part["a_ids"], part["b_ids"]
+                a_ids, b_ids = _unpacked(part["a_packed"], kind), _unpacked(part["b_packed"], kind)
                 found = align(a_ids, b_ids, length_a, length_b)
                 text = found.text_of_a[found.link_a]
                 wanted = found.a[found.link_a].astype(np.int64) + width * found.b[found.link_b].astype(np.int64)
@@ -200,7 +217,8 @@ def _described(length_a: np.ndarray, length_b: np.ndarray, pairs: np.ndarray, co
                 bounds = np.searchsorted(text_known, np.arange(count + 1))
                 sums = [np.diff(np.concatenate([[0], np.cumsum(v[at])])[bounds]) for v in (best.astype(np.int64), counts)]
                 n_best, count_sum = (pc.add(part[c], pa.array(v)) for c, v in zip(("n_best", "count_sum"), sums, strict=True))
-                columns = {"id": part["id"], "a_ids": a_ids, "b_ids": b_ids, "n_best": n_best, "count_sum": count_sum}
+                tokens = {"a_ids": a_ids, "b_ids": b_ids} if last else {c: part[c] for c in ("a_packed", "b_packed")}
+                columns = {"id": part["id"], **tokens, "n_best": n_best, "count_sum": count_sum}
                 if last:
                     columns["n_links"] = pa.array(np.bincount(text, minlength=count), pa.int64())
                     columns["n_groups"] = pa.array(np.bincount(found.text_of_a[found.last_a], minlength=count), pa.int64())
@@ -227,12 +245,13 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_
     """
     length_a, length_b = (pc.binary_length(s).to_numpy().astype(np.int64) for s in tokenizers.spelled())
     width = max(len(length_a), len(length_b))
+    kind = np.min_scalar_type(width)
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     key = f"id {slim.schema['id'].dataType.simpleString()}"
-    lists = f"{key}, a_ids array<int>, b_ids array<int>"
-    texts = staged(slim.mapInArrow(_tokenized(tokenizers), lists), "tokens")
+    packed = f"{key}, a_packed binary, b_packed binary"
+    texts = staged(slim.mapInArrow(_tokenized(tokenizers, kind), packed), "tokens")
 
-    partial = texts.select("a_ids", "b_ids").mapInArrow(_pair_counts(length_a, length_b), "a int, b int, n long")
+    partial = texts.select("a_packed", "b_packed").mapInArrow(_pair_counts(length_a, length_b, kind), "a int, b int, n long")
     counts = partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
     top = F.col("n") == F.max("n").over(Window.partitionBy("b"))
     counts = staged(counts.select((F.col("a") + F.lit(width).cast("long") * F.col("b")).alias("pair"), "b", "n", top.alias("best")), "pair-counts")
@@ -243,8 +262,9 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_
         last = k == shards - 1
         shard = counts.filter(F.pmod(F.hash("b"), F.lit(shards)) == k).select("pair", "n", "best").toArrow().sort_by("pair")
         held = [shard[c].to_numpy() for c in ("pair", "n", "best")]
+        schema = f"{key}, a_ids array<int>, b_ids array<int>" if last else packed
         more = ", n_links long, n_groups long, groups string" if last else ""
-        found = found.mapInArrow(_described(length_a, length_b, *held, last), f"{lists}, n_best long, count_sum long{more}")
+        found = found.mapInArrow(_described(length_a, length_b, kind, *held, last), f"{schema}, n_best long, count_sum long{more}")
         if not last:
             found = staged(found, "counted")
     return found.select(F.col("id").alias(id_col), "a_ids", "b_ids", "groups", "n_groups", "n_links", "n_best", "count_sum")

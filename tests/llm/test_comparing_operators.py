@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -111,6 +112,18 @@ def test_alignment_of_repeated_rows_long_texts_and_no_rows(spark):
     assert align_tokens(docs.limit(0), TokenizerPair.load()).count() == 0
 
 
+def test_tokens_of_many_texts_take_two_bytes_each_on_their_way_to_a_worker():
+    tokenizers, texts = TokenizerPair.load(), ["naïve café 日本語", "", None, *["token aligned "] * 50]
+    kind = np.min_scalar_type(max(map(len, tokenizers.spelled())))
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+    (found,) = token_alignment._tokenized(tokenizers, kind)(iter([batch]))
+    for column, encode in zip(found.columns[1:], tokenizers.encoders(), strict=True):
+        ids = [encode([t])[0] if t else [] for t in texts]
+        assert column.nbytes <= 2 * sum(map(len, ids)) + 4 * (len(texts) + 1)
+        assert token_alignment._unpacked(column, kind).to_pylist() == ids
+        assert token_alignment._unpacked(column.slice(3, 7), kind).to_pylist() == ids[3:10]
+
+
 def test_byte_level_tokens_are_those_of_the_vocabulary_file(spark):
     import os
 
